@@ -1,0 +1,49 @@
+"""Approximate frequent items with bounded memory (Misra-Gries summaries).
+
+Each task keeps at most ``counters`` keys however many distinct keys its
+rows hold.  Per-task summaries are mergeable: summed counts underestimate
+a key's true count by at most ``N / (counters + 1)`` and never overestimate
+it (Agarwal et al., "Mergeable Summaries", PODS 2012).
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Ship this module's functions with the task, so executors need not have
+# the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _shrink(counts: pd.Series, k: int) -> pd.Series:
+    """Misra-Gries reduction: subtract the (k+1)-th largest count."""
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    counts = counts - cut
+    return counts[counts > 0]
+
+
+def frequent_items(df: DataFrame, key: str, counters: int = 2000) -> DataFrame:
+    """Per-key lower-bound counts from per-task Misra-Gries summaries,
+    merged by Spark (``groupBy().sum()`` over at most
+    ``tasks * counters`` rows)."""
+    k = int(counters)
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summary = pd.Series(dtype="int64")
+        for batch in batches:
+            batch_counts = batch[key].value_counts()
+            summary = _shrink(summary.add(batch_counts, fill_value=0), k)
+        out = summary.astype("int64").rename("count").rename_axis(key).reset_index()
+        yield out
+
+    schema = f"`{key}` string, count bigint"
+    sketches = df.select(key).mapInPandas(summarise, schema)
+    return sketches.groupBy(key).agg(F.sum("count").alias("count"))
