@@ -7,6 +7,7 @@ by the operator; the helpers here only read it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,7 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -46,11 +48,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage")
+        # A single-machine session has no shared storage to name; give it a
+        # private folder once and record it in the session.
+        root = tempfile.mkdtemp(prefix="signalyard-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Day keys and time formats are defined in UTC."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` use the configured shared folder."""
     root = checkpoint_root(spark)
