@@ -43,3 +43,7 @@ def get(v: Column, path: str, type_: str = "variant") -> Column:
     """Field at a JSON path, cast to ``type_``; null when absent or not
     castable."""
     return F.try_variant_get(v, path, type_)
+
+
+def is_object_text(value: Column, parsed: Column) -> Column:
+    return is_object(value, parsed)
