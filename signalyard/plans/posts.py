@@ -123,7 +123,121 @@ WHERE length(txt) > 0 AND NOT regexp_matches(txt, '[^\x00-\x7F]')
 GROUP BY 1
 """
 
+# The same rows with arrival time, per 5-second batch, ranked in each batch.
+_TAGS_AT_SQL = r"""
+WITH p AS (
+  SELECT msg_id, received_at, try_cast(value AS JSON) AS j FROM post_messages
+  WHERE json_valid(value) AND regexp_matches(value, '^[ \t\r\n]*\{')
+), e AS (
+  SELECT received_at, unnest(json_extract(j, '$.entities.hashtags[*]')) AS h FROM p
+  WHERE json_type(j, '$.entities.hashtags') = 'ARRAY'
+), t AS (
+  SELECT received_at, CASE WHEN json_type(h, '$.text') IN ('VARCHAR','UBIGINT','BIGINT','INTEGER','DOUBLE')
+              THEN h ->> 'text' END AS txt FROM e
+)
+SELECT received_at, '#' || lower(txt) AS hashtag FROM t
+WHERE length(txt) > 0 AND NOT regexp_matches(txt, '[^\x00-\x7F]')
+"""
+
+HASHTAG_BATCH_FILES_SQL = f"""
+WITH b AS (SELECT to_timestamp((epoch_us(received_at) // 5000000) * 5) AS batch_start, hashtag,
+                  count(*) AS count FROM ({_TAGS_AT_SQL}) GROUP BY ALL)
+SELECT batch_start, hashtag, count,
+       row_number() OVER (PARTITION BY batch_start ORDER BY count DESC, hashtag)::INTEGER AS rank
+FROM b
+"""
+
+HASHTAG_MIN_COUNT_SQL = f"""
+SELECT batch_start, hashtag, count FROM ({HASHTAG_BATCH_FILES_SQL}) WHERE count >= 2
+"""
+
 HASHTAG_TOP25_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY count DESC, hashtag) AS INTEGER) AS rank, hashtag, count
 FROM ({HASHTAG_COUNTS_SQL}) ORDER BY count DESC, hashtag LIMIT 25
 """
+
+
+# ----------------------------------------------------------- streaming jobs
+
+COUNT_PREFIX = "hashtags"
+
+
+def _job_dirs(spark: SparkSession, name: str) -> dict[str, str]:
+    from signalyard.session import scratch_path
+    base = scratch_path(spark, name)
+    return {k: f"{base}/{k}" for k in ("out", "checkpoint", "rejects", "state", "archive",
+                                       "topic", "document")}
+
+
+def hashtag_batch_files(spark: SparkSession, root: str, dirs: dict | None = None) -> DataFrame:
+    """Whole counting job: streams the post messages, writes one committed
+    directory of ``<tag> <count>`` lines per 5-second batch (rejects to
+    their own folder), and returns the batches read back from disk."""
+    from signalyard.streaming.hashtags import batch_files_result, run_batch_files
+    from signalyard.streaming.sources import read_table_stream
+    d = dirs or _job_dirs(spark, "hashtag-batches")
+    run_batch_files(read_table_stream(spark, root, "post_messages"), d["out"], COUNT_PREFIX,
+                    d["checkpoint"], d["rejects"], BATCH_SECONDS)
+    return batch_files_result(spark, d["out"], COUNT_PREFIX)
+
+
+def hashtag_totals_table(spark: SparkSession, root: str, dirs: dict | None = None) -> DataFrame:
+    """Whole counting job in table mode: the keyed totals table after the
+    stream has been processed."""
+    from signalyard.streaming.hashtags import run_totals_table
+    from signalyard.streaming.sources import read_table_stream
+    d = dirs or _job_dirs(spark, "hashtag-totals")
+    table = run_totals_table(read_table_stream(spark, root, "post_messages"), d["state"],
+                             d["checkpoint"])
+    return table.read()
+
+
+def hashtag_popularity(spark: SparkSession, root: str, dirs: dict | None = None) -> DataFrame:
+    """Whole ranking job: writes the count batches, folds the committed ones
+    into totals exactly once, and publishes the top 25 (also as the
+    ranking page's JSON document)."""
+    from signalyard.streaming.hashtags import (fold_committed_batches, publish_ranking,
+                                               run_batch_files)
+    from signalyard.streaming.sources import read_table_stream
+    d = dirs or _job_dirs(spark, "hashtag-ranking")
+    run_batch_files(read_table_stream(spark, root, "post_messages"), d["out"], COUNT_PREFIX,
+                    d["checkpoint"], d["rejects"], BATCH_SECONDS)
+    table = fold_committed_batches(spark, d["out"], COUNT_PREFIX, d["state"])
+    return publish_ranking(table.read(), d["document"])
+
+
+def post_archive(spark: SparkSession, root: str, dirs: dict | None = None) -> DataFrame:
+    """Whole capture job with the deployed settings (no accounts or phrases,
+    two location boxes, English): archives and publishes the kept posts and
+    returns them as ``msg_id, value``."""
+    from signalyard.streaming.hashtags import run_capture
+    from signalyard.streaming.sources import read_table_stream
+    d = dirs or _job_dirs(spark, "post-capture")
+    run_capture(read_table_stream(spark, root, "post_messages"), d["archive"], d["topic"],
+                d["checkpoint"], locations=LOCATION_BOXES, languages=LANGUAGES)
+    return P.select_posts(messages(spark, root), locations=LOCATION_BOXES,
+                          languages=LANGUAGES).select("msg_id", "value")
+
+
+HASHTAG_TOTALS_TABLE_SQL = HASHTAG_COUNTS_SQL
+HASHTAG_POPULARITY_SQL = f"""
+SELECT rank, hashtag AS text, count AS weight FROM ({HASHTAG_TOP25_SQL})
+"""
+POST_ARCHIVE_SQL = r"""
+WITH p AS (SELECT msg_id, value, try_cast(value AS JSON) AS j FROM post_messages
+           WHERE json_valid(value) AND regexp_matches(value, '^[ \t\r\n]*\{')),
+c AS (SELECT msg_id, value, j,
+        CASE WHEN json_array_length(j, '$.coordinates.coordinates') = 2
+              AND json_type(j, '$.coordinates.coordinates[0]') IN ('UBIGINT','BIGINT','DOUBLE','INTEGER')
+              AND json_type(j, '$.coordinates.coordinates[1]') IN ('UBIGINT','BIGINT','DOUBLE','INTEGER')
+             THEN CAST(j ->> '$.coordinates.coordinates[0]' AS DOUBLE) END AS lon,
+        CASE WHEN json_array_length(j, '$.coordinates.coordinates') = 2
+              AND json_type(j, '$.coordinates.coordinates[0]') IN ('UBIGINT','BIGINT','DOUBLE','INTEGER')
+              AND json_type(j, '$.coordinates.coordinates[1]') IN ('UBIGINT','BIGINT','DOUBLE','INTEGER')
+             THEN CAST(j ->> '$.coordinates.coordinates[1]' AS DOUBLE) END AS lat
+      FROM p)
+SELECT msg_id, value FROM c
+WHERE json_type(j, '$.lang') = 'VARCHAR' AND (j ->> '$.lang') = 'en'
+  AND ((lon BETWEEN -122.75 AND -121.75 AND lat BETWEEN 36.8 AND 37.8)
+    OR (lon BETWEEN -74 AND -73 AND lat BETWEEN 40 AND 41))
+"""
