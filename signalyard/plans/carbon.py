@@ -111,3 +111,30 @@ SELECT path, 10 AS tier, b AS bucket_start, value FROM t10
 UNION ALL SELECT path, 60, b, value FROM t60
 UNION ALL SELECT path, 600, b, value FROM t600
 """
+
+
+def request_stream_sums(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Streams the plain-text lines and keeps per-environment request sums
+    in 10-second buckets (table below ``out``, paths ``<env>.requests``)."""
+    from signalyard.session import scratch_path
+    from signalyard.streaming.carbon import run_request_sums
+    from signalyard.streaming.sources import read_table_stream
+    base = out or scratch_path(spark, "request-sums")
+    table = run_request_sums(read_table_stream(spark, root, "carbon_lines"),
+                             f"{base}/table", f"{base}/checkpoint")
+    return table.read().select("env", "bucket_start", "value", "lines")
+
+
+REQUEST_STREAM_SUMS_SQL = r"""
+WITH t AS (SELECT regexp_replace(line, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS l FROM carbon_lines),
+f AS (SELECT l, regexp_split_to_array(l, '[ \t]+') AS a FROM t),
+v AS (SELECT a[1] AS path, TRY_CAST(a[2] AS DOUBLE) AS value, floor(TRY_CAST(a[3] AS DOUBLE)) AS secs
+      FROM f WHERE l <> '' AND len(a) = 3
+        AND regexp_full_match(a[2], '[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?')
+        AND regexp_full_match(a[3], '[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?'))
+SELECT regexp_extract(path, '^([^.]+)\.requests$', 1) AS env,
+       to_timestamp((secs::BIGINT // 10) * 10) AS bucket_start, sum(value) AS value, count(*) AS lines
+FROM v WHERE secs BETWEEN 946684800 AND 4102444800 AND NOT isnan(value) AND NOT isinf(value)
+  AND regexp_full_match(path, '[^.]+\.requests')
+GROUP BY ALL
+"""

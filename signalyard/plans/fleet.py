@@ -87,25 +87,49 @@ def earliest_report(spark: SparkSession, root: str) -> DataFrame:
             .select("id", "time", "received_at").limit(1))
 
 
+def vehicle_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Whole fleet job: streams the reports into the keyed position table
+    and its tile index below ``out``; returns the position table."""
+    from signalyard.session import scratch_path
+    from signalyard.streaming.fleet import run_ingest
+    from signalyard.streaming.sources import read_table_stream
+    base = out or scratch_path(spark, "fleet")
+    run_ingest(read_table_stream(spark, root, "vehicle_reports"), f"{base}/vehicles",
+               f"{base}/vehicles_by_tile", f"{base}/checkpoint", ZOOM, INDEX_BUCKET_SECONDS)
+    stored = spark.read.parquet(f"{base}/vehicles")
+    return stored.select(*V.REPORT_COLUMNS, "tile_id", "time_id")
+
+
 # ----------------------------------------------------------- DuckDB oracles
 
 POSITIONS_SQL = """
-SELECT id, time, arg_max(longitude, (received_at, seconds_since_report)) AS longitude,
-  arg_max(latitude, (received_at, seconds_since_report)) AS latitude
-FROM vehicle_reports GROUP BY id, time
+SELECT id, time, w.longitude AS longitude, w.latitude AS latitude FROM (
+  SELECT id, time, arg_max({'longitude': longitude, 'latitude': latitude},
+                           (received_at, seconds_since_report)) AS w
+  FROM vehicle_reports GROUP BY id, time)
 """
 
 _TILE_SQL = ("CASE WHEN longitude IS NOT NULL AND latitude IS NOT NULL AND abs(latitude) <= 85.0511 "
              "THEN '15/' || CAST(floor((longitude + 180) / 360 * 32768) AS BIGINT) || '/' || "
              "CAST(floor((1 - asinh(tan(radians(latitude))) / pi()) / 2 * 32768) AS BIGINT) END")
 
+VEHICLE_INGEST_SQL = f"""
+WITH p AS (SELECT id, time,
+  arg_max({{'longitude': longitude, 'latitude': latitude, 'heading': heading, 'route_id': route_id,
+            'run_id': run_id, 'sss': seconds_since_report}}, (received_at, seconds_since_report)) AS w
+  FROM vehicle_reports GROUP BY id, time),
+q AS (SELECT id, time, w.longitude AS longitude, w.latitude AS latitude, w.heading AS heading,
+             w.route_id AS route_id, w.run_id AS run_id, w.sss AS seconds_since_report FROM p)
+SELECT id, time, longitude, latitude, heading, route_id, run_id, seconds_since_report,
+  {_TILE_SQL} AS tile_id, (epoch_ms(time) // 60000) * 60000 AS time_id FROM q
+"""
+
 VEHICLE_LATEST_SQL = """
-SELECT id, arg_max(time, (time, received_at, seconds_since_report)) AS time,
-  arg_max(longitude, (time, received_at, seconds_since_report)) AS longitude,
-  arg_max(latitude, (time, received_at, seconds_since_report)) AS latitude,
-  arg_max(route_id, (time, received_at, seconds_since_report)) AS route_id,
-  arg_max(received_at, (time, received_at, seconds_since_report)) AS received_at
-FROM vehicle_reports GROUP BY id
+SELECT id, w.time AS time, w.longitude AS longitude, w.latitude AS latitude, w.route_id AS route_id,
+       w.received_at AS received_at FROM (
+  SELECT id, arg_max({'time': time, 'longitude': longitude, 'latitude': latitude, 'route_id': route_id,
+                      'received_at': received_at}, (time, received_at, seconds_since_report)) AS w
+  FROM vehicle_reports GROUP BY id)
 """
 
 VEHICLE_TILE_INDEX_SQL = f"""
