@@ -105,9 +105,9 @@ def sample_at(samples: DataFrame, grid: Grid,
                         & (F.col("_t") - F.lit(lb) < ts_us)))
     else:
         w = Window.partitionBy(*keys).orderBy("ts", "value")
-        nxt = F.lead(ts_us).over(w)
-        hi = F.least(F.coalesce(nxt, ts_us + F.lit(lb)), ts_us + F.lit(lb))
-        cand = samples.withColumn("_t", F.explode(_steps_covered(ts_us, hi, grid)))
+        with_next = samples.withColumn("_next", F.lead(ts_us).over(w))
+        hi = F.least(F.coalesce(F.col("_next"), ts_us + F.lit(lb)), ts_us + F.lit(lb))
+        cand = with_next.withColumn("_t", F.explode(_steps_covered(ts_us, hi, grid)))
     newest = F.max_by(F.struct("value", "labels"), F.struct("ts", "value"))
     return (cand.groupBy(*keys, "_t").agg(newest.alias("_s"))
             .select(*keys, F.col("_s.labels").alias("labels"),
