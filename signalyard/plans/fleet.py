@@ -50,6 +50,13 @@ def vehicle_clusters(spark: SparkSession, root: str) -> DataFrame:
     return clusters.select("time_stamp", "tile_id", "longitude", "latitude", "amount")
 
 
+def vehicle_cluster_members(spark: SparkSession, root: str) -> DataFrame:
+    """Each cluster's member positions, numbered by ``pos_id``."""
+    _, members = V.cluster_vehicles(positions(spark, root), ZOOM, CLUSTER_BUCKET_SECONDS,
+                                    CLUSTER_MIN_SIZE)
+    return members.select("id", "pos_id", "time_stamp", "longitude", "latitude", "vehicle_id")
+
+
 def vehicle_track(spark: SparkSession, root: str) -> DataFrame:
     chosen = F.col("id").endswith("7")
     return V.vehicle_track(positions(spark, root), chosen, TRACK_START, TRACK_END).select(
