@@ -6,7 +6,7 @@ type checks and field access, all inside the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Variant type names that count as JSON numbers.
@@ -18,6 +18,16 @@ def parse(value: Column | str) -> Column:
     return F.try_parse_json(F.col(value) if isinstance(value, str) else value)
 
 
+def parse_once(df: DataFrame, value: str, out: str) -> DataFrame:
+    """Adds ``out``, the parsed variant of ``value``, computed once per row.
+
+    A filter on fields of a projected variant is pushed below the projection
+    with the parse inlined into every field reference, which would parse the
+    text once per reference.  Generated columns are not inlined into
+    filters, so the parse is produced by a one-element ``inline``."""
+    return df.select("*", F.inline(F.array(F.struct(F.try_parse_json(F.col(value)).alias(out)))))
+
+
 def is_object(value: Column, parsed: Column) -> Column:
     """True when ``value`` is a valid JSON document whose top level is an
     object.  JSON allows only space, tab, CR and LF before the brace."""
@@ -47,3 +57,11 @@ def get(v: Column, path: str, type_: str = "variant") -> Column:
 
 def is_object_text(value: Column, parsed: Column) -> Column:
     return is_object(value, parsed)
+
+
+def fields_once(df: DataFrame, fields: dict[str, Column]) -> DataFrame:
+    """Adds the given columns, each computed once per row (see
+    ``parse_once``): later filters on them are not expanded into their
+    defining expressions."""
+    packed = F.struct(*[expr.alias(name) for name, expr in fields.items()])
+    return df.select("*", F.inline(F.array(packed)))

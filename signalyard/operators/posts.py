@@ -22,10 +22,9 @@ def with_parsed(messages: DataFrame) -> DataFrame:
     """Adds the parsed post (a variant) and whether it is a JSON object."""
     if POST in messages.columns:
         return messages
-    parsed = J.parse("value")
-    return (messages.withColumn(POST, parsed)
-            .withColumn(POST, F.when(J.is_object(F.col("value"), F.col(POST)),
-                                     F.col(POST))))
+    parsed = J.parse_once(messages, "value", POST)
+    return parsed.withColumn(POST, F.when(J.is_object(F.col("value"), F.col(POST)),
+                                          F.col(POST)))
 
 
 def reject_messages(messages: DataFrame) -> DataFrame:
@@ -124,17 +123,19 @@ def user_id(parsed: Column) -> Column:
 def by_author(messages: DataFrame, ids: DataFrame | Iterable[int]) -> DataFrame:
     """Messages whose ``user.id`` is among ``ids`` (a list, or a one-column
     DataFrame of ids joined as a semi join)."""
-    parsed = with_parsed(messages).withColumn("user_id", user_id(F.col(POST)))
+    parsed = J.fields_once(with_parsed(messages), {"user_id": user_id(F.col(POST))})
     if isinstance(ids, DataFrame):
         keys = ids.select(F.col(ids.columns[0]).cast("bigint").alias("user_id"))
         return parsed.join(keys.distinct(), "user_id", "left_semi")
     return parsed.filter(F.col("user_id").isin([int(i) for i in ids]))
 
 
-def _tokens(text: Column) -> Column:
-    """Maximal runs of Unicode letters and digits, lower-cased."""
-    return F.transform(F.regexp_extract_all(text, F.lit(r"([\p{L}\p{Nd}]+)"), 1),
-                       lambda t: F.lower(t))
+def _token_line(text: Column) -> Column:
+    """The text's tokens (maximal runs of Unicode letters and digits),
+    lower-cased, between single spaces: `` tok1 tok2 ... ``.  Tokens hold
+    no spaces, so a word is a token exactly when `` word `` occurs."""
+    tokens = F.regexp_extract_all(text, F.lit(r"([\p{L}\p{Nd}]+)"), 1)
+    return F.concat(F.lit(" "), F.lower(F.array_join(tokens, " ")), F.lit(" "))
 
 
 def phrase_match(text: Column, phrases: Sequence[str]) -> Column:
@@ -143,20 +144,29 @@ def phrase_match(text: Column, phrases: Sequence[str]) -> Column:
     words = [ws for ws in words if ws]
     if not words:
         return F.lit(False)
-    toks = _tokens(text)
-    tests = [F.forall(F.array(*[F.lit(w) for w in ws]),
-                      lambda w: F.array_contains(toks, w)) for ws in words]
+    line = _token_line(text)
+    tests = []
+    for ws in words:
+        test = F.lit(True)
+        for w in ws:
+            test = test & line.contains(f" {w} ")
+        tests.append(test)
     out = tests[0]
     for t in tests[1:]:
         out = out | t
     return out
 
 
+def post_text(parsed: Column) -> Column:
+    """The post's ``text`` when it is a JSON string."""
+    text = J.get(parsed, "$.text")
+    return F.when(J.is_string(text), F.variant_get(text, "$", "string"))
+
+
 def by_phrase(messages: DataFrame, phrases: Sequence[str]) -> DataFrame:
-    parsed = with_parsed(messages)
-    text = J.get(F.col(POST), "$.text")
-    return parsed.filter(J.is_string(text)
-                         & phrase_match(F.variant_get(text, "$", "string"), phrases))
+    parsed = J.fields_once(with_parsed(messages), {"_text": post_text(F.col(POST))})
+    return parsed.filter(F.col("_text").isNotNull() & phrase_match(F.col("_text"), phrases)) \
+        .drop("_text")
 
 
 def point(parsed: Column) -> tuple[Column, Column]:
@@ -182,7 +192,7 @@ def in_boxes(lon: Column, lat: Column, boxes: Sequence[Sequence[float]]) -> Colu
 
 def by_location(messages: DataFrame, boxes: Sequence[Sequence[float]]) -> DataFrame:
     lon, lat = point(F.col(POST))
-    parsed = with_parsed(messages).withColumns({"longitude": lon, "latitude": lat})
+    parsed = J.fields_once(with_parsed(messages), {"longitude": lon, "latitude": lat})
     return parsed.filter(in_boxes(F.col("longitude"), F.col("latitude"), boxes))
 
 
@@ -194,14 +204,16 @@ def select_posts(messages: DataFrame, follow: DataFrame | Sequence[int] = (),
     has_follow = isinstance(follow, DataFrame) or len(list(follow)) > 0
     if not (has_follow or track or locations):
         raise ValueError("post selection needs follow, track or locations")
-    parsed = with_parsed(messages)
     lang = J.get(F.col(POST), "$.lang")
-    lang_ok = J.is_string(lang) & F.variant_get(lang, "$", "string").isin(list(languages))
-    text = J.get(F.col(POST), "$.text")
     lon, lat = point(F.col(POST))
-    phrase_ok = J.is_string(text) & phrase_match(F.variant_get(text, "$", "string"), track)
-    loc_ok = in_boxes(lon, lat, locations)
-    uid = user_id(F.col(POST))
+    parsed = J.fields_once(with_parsed(messages), {
+        "_lang": F.when(J.is_string(lang), F.variant_get(lang, "$", "string")),
+        "_text": post_text(F.col(POST)), "_lon": lon, "_lat": lat,
+        "_uid0": user_id(F.col(POST))})
+    lang_ok = F.col("_lang").isin(list(languages))
+    phrase_ok = F.col("_text").isNotNull() & phrase_match(F.col("_text"), track)
+    loc_ok = in_boxes(F.col("_lon"), F.col("_lat"), locations)
+    uid = F.col("_uid0")
     if isinstance(follow, DataFrame):
         keys = (follow.select(F.col(follow.columns[0]).cast("bigint").alias("_fid"))
                 .distinct())
@@ -214,4 +226,5 @@ def select_posts(messages: DataFrame, follow: DataFrame | Sequence[int] = (),
                                    if ids else F.lit(False))
     keep = (F.col("_author") | F.coalesce(phrase_ok, F.lit(False)) | loc_ok) \
         & F.coalesce(lang_ok, F.lit(False))
-    return parsed.filter(keep).drop("_author", "_uid", "_fid")
+    return parsed.filter(keep).drop("_author", "_uid", "_fid", "_lang", "_text", "_lon", "_lat",
+                                    "_uid0")

@@ -241,3 +241,50 @@ WHERE json_type(j, '$.lang') = 'VARCHAR' AND (j ->> '$.lang') = 'en'
   AND ((lon BETWEEN -122.75 AND -121.75 AND lat BETWEEN 36.8 AND 37.8)
     OR (lon BETWEEN -74 AND -73 AND lat BETWEEN 40 AND 41))
 """
+
+# Parsed posts with the fields the filters read (DuckDB), over post_messages.
+_PARSED_SQL = r"""
+SELECT msg_id, value, j,
+  CASE WHEN json_type(j, '$.user.id') IN ('UBIGINT','BIGINT','INTEGER') THEN CAST(j ->> '$.user.id' AS BIGINT) END AS user_id,
+  CASE WHEN json_type(j, '$.text') = 'VARCHAR' THEN j ->> '$.text' END AS text,
+  CASE WHEN json_type(j, '$.lang') = 'VARCHAR' THEN j ->> '$.lang' END AS lang,
+  CASE WHEN json_array_length(j, '$.coordinates.coordinates') = 2
+        AND json_type(j, '$.coordinates.coordinates[0]') IN ('UBIGINT','BIGINT','DOUBLE','INTEGER')
+        AND json_type(j, '$.coordinates.coordinates[1]') IN ('UBIGINT','BIGINT','DOUBLE','INTEGER')
+       THEN CAST(j ->> '$.coordinates.coordinates[0]' AS DOUBLE) END AS longitude,
+  CASE WHEN json_array_length(j, '$.coordinates.coordinates') = 2
+        AND json_type(j, '$.coordinates.coordinates[0]') IN ('UBIGINT','BIGINT','DOUBLE','INTEGER')
+        AND json_type(j, '$.coordinates.coordinates[1]') IN ('UBIGINT','BIGINT','DOUBLE','INTEGER')
+       THEN CAST(j ->> '$.coordinates.coordinates[1]' AS DOUBLE) END AS latitude
+FROM (SELECT msg_id, value, try_cast(value AS JSON) AS j FROM post_messages
+      WHERE json_valid(value) AND regexp_matches(value, '^[ \t\r\n]*\{'))
+"""
+
+_PHRASE_SQL = r"""(list_has_all(list_transform(regexp_extract_all(text, '[\p{L}\p{Nd}]+'), lambda t: lower(t)), ['orbitweek'])
+  OR list_has_all(list_transform(regexp_extract_all(text, '[\p{L}\p{Nd}]+'), lambda t: lower(t)), ['zu', 'men']))"""
+_BOX_SQL = """((longitude BETWEEN -122.75 AND -121.75 AND latitude BETWEEN 36.8 AND 37.8)
+  OR (longitude BETWEEN -74 AND -73 AND latitude BETWEEN 40 AND 41))"""
+
+POSTS_BY_AUTHOR_SQL = f"""
+SELECT msg_id, user_id FROM ({_PARSED_SQL}) WHERE user_id % 1000 = 7
+"""
+POSTS_BY_PHRASE_SQL = f"""
+SELECT msg_id FROM ({_PARSED_SQL}) WHERE text IS NOT NULL AND {_PHRASE_SQL}
+"""
+POSTS_BY_LOCATION_SQL = f"""
+SELECT msg_id, longitude, latitude FROM ({_PARSED_SQL}) WHERE {_BOX_SQL}
+"""
+POST_SELECTION_SQL = f"""
+SELECT msg_id FROM ({_PARSED_SQL})
+WHERE lang = 'en' AND (coalesce(user_id % 1000 = 7, false)
+   OR coalesce(text IS NOT NULL AND {_PHRASE_SQL}, false) OR coalesce({_BOX_SQL}, false))
+"""
+POST_REJECTS_SQL = r"""
+SELECT msg_id, received_at, value FROM post_messages
+WHERE value IS NULL OR NOT json_valid(value) OR NOT regexp_matches(value, '^[ \t\r\n]*\{')
+"""
+HASHTAG_WEIGHTS_SQL = f"""
+WITH t AS (SELECT * FROM ({HASHTAG_TOP25_SQL}) WHERE rank <= 20)
+SELECT rank, hashtag AS text, count AS weight,
+  (count - min(count) OVER ()) / max(count) OVER () * 60 + 15 AS size FROM t
+"""

@@ -10,7 +10,9 @@ from signalyard.plans import autoscale, carbon, fleet, logs, metrics, posts, tra
 
 ORACLES = [
     (posts, ["hashtag_counts", "hashtag_top25", "hashtag_min_count", "hashtag_totals_table",
-             "post_archive"]),
+             "post_archive", "hashtag_weights", "post_rejects", "posts_by_author",
+             "posts_by_phrase", "posts_by_location", "post_selection", "hashtag_batch_files",
+             "hashtag_popularity"]),
     (metrics, ["series_select", "series_sample_at", "counter_rate", "series_aggregate",
                "series_combine", "series_or", "series_or_default", "label_values",
                "series_summary", "series_filter_value", "status_map", "availability_status",
