@@ -68,6 +68,14 @@ def select_series(samples: DataFrame, name: str | Sequence[str],
     return keyed.dropDuplicates(["name", "series_key", "ts", "value"])
 
 
+def _in_range(grid: Grid, window_us: int) -> Column:
+    """Samples that can matter for the grid: ``start - window < ts <= end``.
+    A plain comparison on ``ts``, so Parquet skips row groups outside it."""
+    lo = F.timestamp_micros(F.lit(grid.start_us - window_us))
+    hi = F.timestamp_micros(F.lit(grid.end_us))
+    return (F.col("ts") > lo) & (F.col("ts") <= hi)
+
+
 def _first_step_at_or_after(ts_us: Column, grid: Grid) -> Column:
     """Micros of the first grid step >= ts."""
     off = ts_us - F.lit(grid.start_us)
@@ -98,6 +106,7 @@ def sample_at(samples: DataFrame, grid: Grid,
     lb = int(lookback.total_seconds() * 1_000_000)
     ts_us = F.unix_micros("ts")
     keys = ["name", "series_key"]
+    samples = samples.filter(_in_range(grid, lb))
     if lb <= grid.step_us:
         t_us = _first_step_at_or_after(ts_us, grid)
         cand = (samples.withColumn("_t", t_us)
@@ -126,6 +135,7 @@ def counter_rate(samples: DataFrame, grid: Grid,
     extrapolation to the window edges."""
     w_us = int(window.total_seconds() * 1_000_000)
     keys = ["name", "series_key"]
+    samples = samples.filter(_in_range(grid, w_us))
     order = Window.partitionBy(*keys).orderBy("ts_us", "value")
     ts_us = F.unix_micros("ts")
     pairs = (samples.select(*keys, "labels", ts_us.alias("ts_us"), "value")
