@@ -44,9 +44,25 @@ def vehicle_positions_indexed(spark: SparkSession, root: str) -> DataFrame:
     return V.index_by_tile(positions(spark, root), ZOOM, INDEX_BUCKET_SECONDS)
 
 
-def vehicle_clusters(spark: SparkSession, root: str) -> DataFrame:
-    clusters, _ = V.cluster_vehicles(positions(spark, root), ZOOM, CLUSTER_BUCKET_SECONDS,
-                                     CLUSTER_MIN_SIZE)
+def vehicle_clusters(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Clusters per time bucket and tile.  Writes the three cluster tables
+    below ``out``: clusters keyed by id and time stamp, clusters by tile,
+    and each cluster's member positions numbered by ``pos_id``."""
+    from signalyard.session import ensure_checkpoint_dir, scratch_path
+    ensure_checkpoint_dir(spark)
+    clusters, members = V.cluster_vehicles(positions(spark, root), ZOOM, CLUSTER_BUCKET_SECONDS,
+                                           CLUSTER_MIN_SIZE)
+    base = out or scratch_path(spark, "clusters")
+    clusters = clusters.checkpoint()
+    (clusters.select("id", "time_stamp", "longitude", "latitude", "amount")
+     .repartition("id").sortWithinPartitions("id", "time_stamp")
+     .write.mode("overwrite").parquet(f"{base}/vehiclecluster"))
+    (clusters.select("tile_id", "id", "time_stamp", "longitude", "latitude", "amount")
+     .repartition("tile_id").sortWithinPartitions("tile_id", "id", "time_stamp")
+     .write.mode("overwrite").parquet(f"{base}/vehiclecluster_by_tileid"))
+    (members.select("id", "pos_id", "time_stamp", "longitude", "latitude")
+     .repartition("id").sortWithinPartitions("id", "pos_id", "time_stamp")
+     .write.mode("overwrite").parquet(f"{base}/vehicleclusterdetails"))
     return clusters.select("time_stamp", "tile_id", "longitude", "latitude", "amount")
 
 
@@ -73,12 +89,28 @@ def route_paths(spark: SparkSession, root: str) -> DataFrame:
                          read_table(spark, root, "route_infos"))
 
 
-def stop_routes(spark: SparkSession, root: str) -> DataFrame:
-    return V.invert(read_table(spark, root, "route_points"), "route_id", "display_name")
-
-
-def route_export_csv(spark: SparkSession, root: str) -> DataFrame:
-    return V.csv_lines(read_table(spark, root, "route_infos"), ["id", "display_name"])
+def stop_routes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The inverted stop-name to route table, upserted into a keyed table
+    below ``out`` (rows with the same key are replaced)."""
+    from signalyard.session import scratch_path
+    from signalyard.sinks.versioned import VersionedTable
+    pairs = V.invert(read_table(spark, root, "route_points"), "route_id", "display_name")
+    table = VersionedTable(spark, out or scratch_path(spark, "stop-routes"),
+                           "display_name string, route_id string", ["display_name", "route_id"])
+    version = (table.current() or 0) + 1
+    table.merge(version, pairs)
+    return table.read()
+
+
+def route_export_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Route ids and names as headerless CSV lines, also written as text
+    files below ``out``."""
+    from signalyard.session import scratch_path
+    from signalyard.sinks.tables import export_csv
+    target = out or scratch_path(spark, "routes-csv")
+    # The written files are the export; the lines are returned as computed,
+    # since reading CSV text back line by line would split quoted breaks.
+    return export_csv(read_table(spark, root, "route_infos"), ["id", "display_name"], target)
 
 
 def route_prefix_lookup(spark: SparkSession, root: str) -> DataFrame:
