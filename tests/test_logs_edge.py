@@ -80,3 +80,23 @@ def test_expiry_lists_before_removing(spark, tmp_path):
     assert spark.read.parquet(root).count() == 3
     expire_daily_partitions(spark, root, date(2024, 2, 15), 30, prefix="web", delete=True)
     assert sorted(r.n for r in spark.read.parquet(root).collect()) == [2, 3]
+
+
+def test_read_logs_numbers_lines_in_file_order(spark, tmp_path):
+    from signalyard.sources.logs import read_logs
+    folder = tmp_path / "logs"
+    folder.mkdir()
+    # Made up for the test: two small service log files.
+    (folder / "a.log").write_text("".join(f"line {i}\n" for i in range(1, 2001)))
+    (folder / "b.log").write_text("first\nsecond\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")  # several splits per file
+    try:
+        got = read_logs(spark, {str(folder / "*.log"): "svc"}).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    by_file = {}
+    for r in got:
+        by_file.setdefault(r.file.rsplit("/", 1)[-1], []).append((r.line_no, r.message))
+    assert sorted(by_file["a.log"]) == [(i, f"line {i}") for i in range(1, 2001)]
+    assert sorted(by_file["b.log"]) == [(1, "first"), (2, "second")]
+    assert {r.log_host for r in got} == {"svc"}
