@@ -44,8 +44,10 @@ def samples(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "metric_samples", ["name", "labels", "ts", "value"])
 
 
-def vector(spark: SparkSession, root: str, name, matchers) -> DataFrame:
-    picked = S.select_series(samples(spark, root), name, matchers)
+def vector(spark: SparkSession, root: str, name, matchers, base: DataFrame | None = None) -> DataFrame:
+    """Series of ``name`` passing ``matchers`` read on the grid; ``base``
+    reuses samples already read (the report reads the table once)."""
+    picked = S.select_series(base if base is not None else samples(spark, root), name, matchers)
     return S.sample_at(picked, GRID, LOOKBACK)
 
 
@@ -124,27 +126,28 @@ def status_map(spark: SparkSession, root: str) -> DataFrame:
     return _out(S.map_status(vector(spark, root, READY, [])), "series_key", "t", "status")
 
 
-def availability_status(spark: SparkSession, root: str) -> DataFrame:
-    counts = _ready_count(vector(spark, root, READY, BROKER_READY))
+def availability_status(spark: SparkSession, root: str, base: DataFrame | None = None) -> DataFrame:
+    counts = _ready_count(vector(spark, root, READY, BROKER_READY, base))
     full = S.or_default(counts, GRID.frame(spark), 0, "ready")
     full = full.withColumn("ready", F.col("ready").cast("bigint"))
     return _out(S.map_status(full, "ready"), "t", "ready", "status")
 
 
-def running_containers(spark: SparkSession, root: str) -> DataFrame:
-    v = vector(spark, root, READY, BROKER_READY + [("release", "!=", "prom")])
+def running_containers(spark: SparkSession, root: str, base: DataFrame | None = None) -> DataFrame:
+    v = vector(spark, root, READY, BROKER_READY + [("release", "!=", "prom")], base)
     return _out(_ready_count(v), "t", "ready")
 
 
-def total_memory(spark: SparkSession, root: str) -> DataFrame:
-    v = vector(spark, root, MEMORY, BROKER_CONTAINERS)
+def total_memory(spark: SparkSession, root: str, base: DataFrame | None = None) -> DataFrame:
+    v = vector(spark, root, MEMORY, BROKER_CONTAINERS, base)
     return _out(S.aggregate_series(v, "sum"), "t", "value")
 
 
-def cpu_per_pod(spark: SparkSession, root: str) -> DataFrame:
+def cpu_per_pod(spark: SparkSession, root: str, base: DataFrame | None = None) -> DataFrame:
     """``sum(rate) / (300 * series) * 100`` per pod, where ``series`` counts
     the pod's series with a sample in the lookback window."""
-    picked = S.select_series(samples(spark, root), CPU, BROKER_CONTAINERS)
+    picked = S.select_series(base if base is not None else samples(spark, root), CPU,
+                             BROKER_CONTAINERS)
     rates = (S.counter_rate(picked, GRID, RATE_WINDOW)
              .groupBy(label(F.col("labels"), "pod_name").alias("pod_name"), "t")
              .agg(F.sum("rate").alias("r")))
@@ -155,34 +158,34 @@ def cpu_per_pod(spark: SparkSession, root: str) -> DataFrame:
     return rates.join(present, ["pod_name", "t"]).select("pod_name", "t", value.alias("value"))
 
 
-def total_cpu(spark: SparkSession, root: str) -> DataFrame:
-    return cpu_per_pod(spark, root).groupBy("t").agg(F.sum("value").alias("value"))
+def total_cpu(spark: SparkSession, root: str, base: DataFrame | None = None) -> DataFrame:
+    return cpu_per_pod(spark, root, base).groupBy("t").agg(F.sum("value").alias("value"))
 
 
-def pod_gauges(spark: SparkSession, root: str) -> DataFrame:
-    return _out(vector(spark, root, [MEMORY, DISK], BROKER_CONTAINERS),
+def pod_gauges(spark: SparkSession, root: str, base: DataFrame | None = None) -> DataFrame:
+    return _out(vector(spark, root, [MEMORY, DISK], BROKER_CONTAINERS, base),
                 "name", "series_key", "t", "value")
 
 
-def topic_bytes_in(spark: SparkSession, root: str) -> DataFrame:
+def topic_bytes_in(spark: SparkSession, root: str, base: DataFrame | None = None) -> DataFrame:
     v = vector(spark, root, BYTES_IN, [("topic", "!=", ""),
                                        ("kubernetes_namespace", "=", "streams"),
-                                       ("kubernetes_pod_name", "=~", "kafka-main-.*")])
+                                       ("kubernetes_pod_name", "=~", "kafka-main-.*")], base)
     return _out(S.aggregate_series(v, "sum", ["kubernetes_pod_name"]),
                 "kubernetes_pod_name", "t", "value")
 
 
-def request_timeouts(spark: SparkSession, root: str) -> DataFrame:
+def request_timeouts(spark: SparkSession, root: str, base: DataFrame | None = None) -> DataFrame:
     v = vector(spark, root, TIMEOUTS, [("kubernetes_namespace", "=", "db"),
-                                       ("app", "=", "cassandra")])
+                                       ("app", "=", "cassandra")], base)
     return _out(S.aggregate_series(v, "avg", ["kubernetes_pod_name", "clientrequest"]),
                 "kubernetes_pod_name", "clientrequest", "t", "value")
 
 
-def live_workers(spark: SparkSession, root: str) -> DataFrame:
+def live_workers(spark: SparkSession, root: str, base: DataFrame | None = None) -> DataFrame:
     v = vector(spark, root, WORKERS, [("release", "=", "spark"),
                                       ("kubernetes_namespace", "=", "analytics"),
-                                      ("kubernetes_pod_name", "=~", ".*-spark-.*")])
+                                      ("kubernetes_pod_name", "=~", ".*-spark-.*")], base)
     return _out(v, "series_key", "t", "value")
 
 
@@ -192,24 +195,29 @@ def service_report(spark: SparkSession, root: str) -> DataFrame:
     series or request type a row is about (empty for whole-service rows)."""
     none = F.lit("")
     nul = F.lit(None).cast("string")
+    # One scan for every measure: the report's metric names reach Parquet as
+    # one IN filter, and the selected samples are kept for the ten branches.
+    base = (samples(spark, root)
+            .filter(F.col("name").isin(READY, CPU, MEMORY, DISK, BYTES_IN, TIMEOUTS, WORKERS))
+            .persist())
     parts = [
-        availability_status(spark, root).select(
+        availability_status(spark, root, base).select(
             F.lit("availability").alias("measure"), "t", none.alias("subject"),
             F.col("ready").cast("double").alias("value"), "status"),
-        running_containers(spark, root).select(
+        running_containers(spark, root, base).select(
             F.lit("running_containers"), "t", none, F.col("ready").cast("double"), nul),
-        total_memory(spark, root).select(F.lit("total_memory"), "t", none, "value", nul),
-        total_cpu(spark, root).select(F.lit("total_cpu"), "t", none, "value", nul),
-        cpu_per_pod(spark, root).select(F.lit("cpu_per_pod"), "t", "pod_name", "value", nul),
-        pod_gauges(spark, root).select(
+        total_memory(spark, root, base).select(F.lit("total_memory"), "t", none, "value", nul),
+        total_cpu(spark, root, base).select(F.lit("total_cpu"), "t", none, "value", nul),
+        cpu_per_pod(spark, root, base).select(F.lit("cpu_per_pod"), "t", "pod_name", "value", nul),
+        pod_gauges(spark, root, base).select(
             F.when(F.col("name") == MEMORY, F.lit("memory_per_pod"))
             .otherwise(F.lit("disk_per_pod")), "t", "series_key", "value", nul),
-        topic_bytes_in(spark, root).select(
+        topic_bytes_in(spark, root, base).select(
             F.lit("topic_bytes_in"), "t", "kubernetes_pod_name", "value", nul),
-        request_timeouts(spark, root).select(
+        request_timeouts(spark, root, base).select(
             F.lit("request_timeouts"), "t",
             F.concat_ws("/", "kubernetes_pod_name", "clientrequest"), "value", nul),
-        live_workers(spark, root).select(F.lit("live_workers"), "t", "series_key", "value", nul),
+        live_workers(spark, root, base).select(F.lit("live_workers"), "t", "series_key", "value", nul),
     ]
     out = parts[0]
     for p in parts[1:]:
