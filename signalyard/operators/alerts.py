@@ -15,9 +15,11 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalyard.functions.scan import blocked_lag
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NOTIFY_SCHEMA = ("group_key string, notified_at timestamp, kind string, "
@@ -28,9 +30,10 @@ def transitions(alerts: DataFrame) -> DataFrame:
     """Only the rows where an alert starts or stops firing (``group_key,
     alert, ts, firing``).  Repeated readings of an unchanged state carry no
     information for the notifier, so the grouped step sees far fewer rows."""
-    w = Window.partitionBy("group_key", "alert").orderBy("ts")
-    prev = F.lag("firing").over(w)
-    return (alerts.withColumn("_prev", prev)
+    day = F.floor(F.unix_micros("ts") / F.lit(86_400_000_000))
+    with_prev = blocked_lag(alerts.withColumn("_f", F.col("firing")), ["group_key", "alert"],
+                            ["ts"], day, ["_f"], "prev")
+    return (with_prev.withColumnRenamed("prev_f", "_prev").drop("_f")
             .filter((F.col("_prev").isNull() & F.col("firing"))
                     | (F.col("_prev").isNotNull() & (F.col("_prev") != F.col("firing"))))
             .drop("_prev"))

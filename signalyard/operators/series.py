@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalyard.functions.labels import Matcher, all_match, full_match, label, series_key
+from signalyard.functions.scan import blocked_lag
 
 
 @dataclass(frozen=True)
@@ -136,11 +137,13 @@ def counter_rate(samples: DataFrame, grid: Grid,
     w_us = int(window.total_seconds() * 1_000_000)
     keys = ["name", "series_key"]
     samples = samples.filter(_in_range(grid, w_us))
-    order = Window.partitionBy(*keys).orderBy("ts_us", "value")
     ts_us = F.unix_micros("ts")
-    pairs = (samples.select(*keys, "labels", ts_us.alias("ts_us"), "value")
-             .withColumn("prev_us", F.lag("ts_us").over(order))
-             .withColumn("prev_v", F.lag("value").over(order))
+    # Consecutive samples of a series, split into daily blocks so that one
+    # very long series does not sit in one task.
+    day = F.floor(F.col("ts_us") / F.lit(86_400_000_000))
+    pairs = blocked_lag(samples.select(*keys, "labels", ts_us.alias("ts_us"), "value"),
+                        keys, ["ts_us", "value"], day, ["ts_us", "value"], "prev_")
+    pairs = (pairs.withColumnRenamed("prev_ts_us", "prev_us").withColumnRenamed("prev_value", "prev_v")
              .filter(F.col("prev_us").isNotNull()))
     delta = F.when(F.col("value") >= F.col("prev_v"), F.col("value") - F.col("prev_v")) \
         .otherwise(F.col("value"))
