@@ -48,6 +48,7 @@ def test_last_write_wins_per_key(spark):
 
 def test_service_links_example(spark):
     t = datetime(2026, 4, 6, 10)
+    # Made-up spans: a root, two children (one failed, one repeated), an orphan.
     rows = [("t", "1", None, "web", t, False), ("t", "2", "1", "db", t, False),
             ("t", "3", "1", "DB", t, True), ("t", "3", "1", "DB", t, True),
             ("t", "4", "9", "db", t, False)]

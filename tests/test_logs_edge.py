@@ -7,6 +7,7 @@ from datetime import date, datetime
 from signalyard.operators import logs as L
 from signalyard.sinks.partitioned import expire_daily_partitions
 
+# Made-up log lines, one or two per service layout.
 SAMPLES = [
     ("kafka-connector", "[2024-01-02 03:04:05,678] INFO task started", "INFO", "task started"),
     ("rabbitmq", "=ERROR REPORT==== 2-Jan-2024::03:04:05 ===link down", "ERROR", "link down"),

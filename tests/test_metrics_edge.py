@@ -43,6 +43,7 @@ def test_filter_value_drops_nan(spark):
 
 def test_pod_address_rewrite(spark):
     pod = "__meta_kubernetes_pod_annotation_prometheus_io_"
+    # Made-up scrape targets and addresses.
     targets = spark.createDataFrame([
         (1, {"__address__": "10.0.0.1:80", pod + "port": "9102", pod + "scrape": "true"}),
         (2, {"__address__": "10.0.0.2", pod + "port": "9102", pod + "scrape": "true"}),
@@ -71,6 +72,7 @@ def test_downsample_fill(spark):
 
 
 def test_carbon_line_validation(spark):
+    # Made-up metric lines, several deliberately malformed.
     lines = spark.createDataFrame([(x,) for x in [
         "a.b 1.5 1775433600", "  a.b\t2  1775433600.9 ", "a.b nan 1775433600", "a.b - 1775433600",
         "a.b 1 1775433600000", "a.b 1", "", "a.b 1 2 3"]], "line string")

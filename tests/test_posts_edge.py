@@ -14,6 +14,7 @@ def messages(spark, values):
 
 
 def test_hashtag_extraction_rules(spark):
+    # Made up for the test, including truncated and non-object JSON.
     rows = messages(spark, [
         '{"entities":{"hashtags":[{"text":"Spark"},{"text":"spark"}]}}',
         '{"entities":{"hashtags":[{"text":"café"},{"x":1},{"text":""}]}}',
@@ -59,6 +60,7 @@ def test_top_all_ranks_every_row(spark):
 
 
 def test_filters(spark):
+    # Made-up posts and user ids.
     rows = messages(spark, [
         '{"user":{"id":1007},"text":"Orbit Week is here","lang":"en"}',
         '{"user":{"id":2},"text":"zu-men, ok","lang":"EN","coordinates":{"coordinates":[-74,40]}}',

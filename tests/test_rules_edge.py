@@ -15,6 +15,7 @@ def at(seconds: float) -> datetime:
 
 
 def test_notification_timers(spark):
+    # Made-up alert readings for one group.
     readings = [("g", "a", at(0), True), ("g", "b", at(60), True), ("g", "b", at(400), True),
                 ("g", "a", at(4 * 3600), True), ("g", "a", at(5 * 3600), False),
                 ("g", "b", at(5 * 3600), False), ("g", "x", at(6 * 3600), False)]
@@ -29,6 +30,7 @@ def test_notification_timers(spark):
 
 
 def test_bean_rules(spark):
+    # Made-up bean names in the exporters' formats.
     beans = spark.createDataFrame([
         ("kafka.server<type=BrokerTopicMetrics, name=BytesInPerSec, topic=t1><>Count",),
         ("metrics<name=master.aliveWorkers><>Value",),
