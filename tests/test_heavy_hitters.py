@@ -1,0 +1,25 @@
+"""Mergeable frequent-item summaries stay within their error bound."""
+
+from __future__ import annotations
+
+import random
+from collections import Counter
+
+from signalyard.operators.heavy_hitters import frequent_items
+
+
+def test_estimates_within_bound(spark):
+    rnd = random.Random(11)
+    # A steep made-up distribution: one tag in about a third of the rows.
+    tags = [("#hot",) if rnd.random() < 0.33 else (f"#t{int(rnd.paretovariate(1.1))}",)
+            for _ in range(20000)]
+    df = spark.createDataFrame(tags, "hashtag string").repartition(6)
+    k = 40
+    est = {r.hashtag: r["count"] for r in frequent_items(df, "hashtag", k).collect()}
+    truth = Counter(t for (t,) in tags)
+    n = len(tags)
+    for tag, c in truth.items():
+        e = est.get(tag, 0)
+        assert e <= c
+        assert c - e <= n / (k + 1)
+    assert max(est, key=est.get) == truth.most_common(1)[0][0]
