@@ -16,6 +16,9 @@ from signalyard.functions import json as J
 from signalyard.functions.ranking import ordinal
 
 POST = "_post"
+# The fixed, narrow schema the counting jobs read posts with: only the
+# hashtag entries, with ``text`` kept as a variant so its JSON type is known.
+HASHTAG_SCHEMA = "entities struct<hashtags: array<struct<text: variant>>>"
 
 
 def with_parsed(messages: DataFrame) -> DataFrame:
@@ -42,18 +45,26 @@ def _hashtag_text(entry: Column) -> Column:
             .when(J.is_number(text), F.variant_get(text, "$", "string")))
 
 
+def _hashtag_text_v(text: Column) -> Column:
+    """``_hashtag_text`` for an entry's ``text`` already given as a variant."""
+    return (F.when(J.is_string(text), F.variant_get(text, "$", "string"))
+            .when(J.is_number(text), F.variant_get(text, "$", "string")))
+
+
 def extract_hashtags(messages: DataFrame, keep: Sequence[str] = ("msg_id",)
                      ) -> DataFrame:
     """One row per usable hashtag entry: ``#`` + text with A-Z lower-cased.
 
     Entries without text, with empty text or with any non-ASCII character
     are dropped; repeats within a post are kept.  ``pos`` is the entry's
-    index in ``entities.hashtags``, counting every element from 0.
+    index in ``entities.hashtags``, counting every element from 0.  Posts
+    are read with the narrow ``HASHTAG_SCHEMA``; text that is not a JSON
+    document (or is truncated) yields no entries.
     """
-    parsed = with_parsed(messages)
-    entries = J.get(F.col(POST), "$.entities.hashtags", "array<variant>")
+    parsed = messages.select(*keep, F.from_json(F.col("value"), HASHTAG_SCHEMA).alias("_j"))
+    entries = F.col("_j.entities.hashtags")
     exploded = parsed.select(*keep, F.posexplode(entries).alias("pos", "_e"))
-    text = _hashtag_text(F.col("_e"))
+    text = _hashtag_text_v(F.col("_e.text"))
     return (exploded.select(*keep, F.col("pos").cast("int").alias("pos"),
                             text.alias("_t"))
             .filter((F.length("_t") > 0) & F.col("_t").rlike(r"^[\x00-\x7F]+$"))
