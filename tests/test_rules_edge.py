@@ -42,3 +42,27 @@ def test_bean_rules(spark):
         "metrics": ("spark_master_aliveWorkers", {}),
         "org.apache.cassandra.metrics": ("cassandra_clientrequest_timeouts", {"clientrequest": "Read"}),
     }
+
+
+def test_streaming_timers_match_batch(spark, tmp_path):
+    from signalyard.operators.alerts import throttle_stream
+    # Made-up alert readings for two groups.
+    readings = [("g", "a", at(0), True), ("g", "b", at(60), True), ("h", "x", at(30), True),
+                ("g", "b", at(400), True), ("h", "x", at(900), False),
+                ("g", "a", at(4 * 3600), True), ("g", "a", at(5 * 3600), False),
+                ("g", "b", at(5 * 3600), False), ("g", "z", at(6 * 3600), False)]
+    schema = "group_key string, alert string, ts timestamp, firing boolean"
+    src = str(tmp_path / "alerts")
+    spark.createDataFrame(readings, schema).write.parquet(src)
+    stream = spark.readStream.schema(schema).parquet(src)
+    out = str(tmp_path / "out")
+    q = (throttle_stream(stream).writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = sorted((r.group_key, r.notified_at, r.kind, r.alerts)
+                 for r in spark.read.parquet(out).collect())
+    want = sorted((r.group_key, r.notified_at, r.kind, r.alerts)
+                  for r in throttle(spark.createDataFrame(readings, schema)).collect()
+                  if r.notified_at < at(6 * 3600))
+    assert got == want
+    assert len(got) >= 5

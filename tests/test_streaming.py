@@ -68,3 +68,18 @@ def test_scaling_replay_resumes(spark, odd, tmp_path):
     first = autoscale.autoscale_replay(spark, odd, out).collect()
     again = autoscale.autoscale_replay(spark, odd, out).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+
+
+def test_watch_stream_equals_replay(spark, odd, tmp_path):
+    checks = spark.read.parquet(f"{odd}/rule_checks.parquet")
+    src = str(tmp_path / "in")
+    # Rounds arrive in two parts; the stream restarts from its checkpoint.
+    checks.filter(F.col("round_no") < 20000).write.parquet(f"{src}/rule_checks.parquet")
+    for name in ("workloads",):
+        spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(f"{src}/{name}.parquet")
+    out = str(tmp_path / "watch")
+    autoscale.autoscale_watch(spark, src, out)
+    checks.filter(F.col("round_no") >= 20000).write.mode("append").parquet(f"{src}/rule_checks.parquet")
+    got = autoscale.autoscale_watch(spark, src, out).collect()
+    want = autoscale.autoscale_replay(spark, odd, str(tmp_path / "replay")).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
