@@ -138,3 +138,15 @@ FROM v WHERE secs BETWEEN 946684800 AND 4102444800 AND NOT isnan(value) AND NOT
   AND regexp_full_match(path, '[^.]+\.requests')
 GROUP BY ALL
 """
+
+CARBON_REJECTS_SQL = r"""
+WITH t AS (SELECT received_at, sender, line,
+                  regexp_replace(line, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS l FROM carbon_lines),
+f AS (SELECT *, regexp_split_to_array(l, '[ \t]+') AS a FROM t),
+v AS (SELECT *, l <> '' AND len(a) = 3
+        AND regexp_full_match(a[2], '[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?')
+        AND regexp_full_match(a[3], '[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?')
+        AND coalesce(floor(TRY_CAST(a[3] AS DOUBLE)) BETWEEN 946684800 AND 4102444800, false)
+        AND NOT isnan(TRY_CAST(a[2] AS DOUBLE)) AND NOT isinf(TRY_CAST(a[2] AS DOUBLE)) AS ok FROM f)
+SELECT received_at, sender, line FROM v WHERE NOT coalesce(ok, false)
+"""

@@ -25,7 +25,7 @@ ORACLES = [
              "route_prefix_lookup", "earliest_report", "vehicle_ingest"]),
     (traces, ["service_links"]),
     (carbon, ["carbon_ingest", "carbon_policy", "carbon_downsample", "carbon_trim_retention",
-              "request_stream_sums"]),
+              "request_stream_sums", "carbon_rejects"]),
     (autoscale, ["workload_policies", "autoscale_decisions", "autoscale_replay"]),
 ]
 
