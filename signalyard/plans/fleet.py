@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.operators import fleet as V
+from signalyard.operators.tables import by_prefix, first_row, rekey
 from signalyard.sources.tables import read_table
 
 ZOOM = 15
@@ -94,7 +95,9 @@ def stop_routes(spark: SparkSession, root: str, out: str | None = None) -> DataF
     below ``out`` (rows with the same key are replaced)."""
     from signalyard.session import scratch_path
     from signalyard.sinks.versioned import VersionedTable
-    pairs = V.invert(read_table(spark, root, "route_points"), "route_id", "display_name")
+    pairs = rekey(read_table(spark, root, "route_points"),
+                  {"display_name": "display_name", "route_id": "route_id"},
+                  ["display_name", "route_id"])
     table = VersionedTable(spark, out or scratch_path(spark, "stop-routes"),
                            "display_name string, route_id string", ["display_name", "route_id"])
     version = (table.current() or 0) + 1
@@ -114,16 +117,15 @@ def route_export_csv(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def route_prefix_lookup(spark: SparkSession, root: str) -> DataFrame:
-    return (read_table(spark, root, "route_infos")
-            .filter(F.col("display_name").startswith(ROUTE_PREFIX))
-            .select("id", "display_name"))
+    return by_prefix(read_table(spark, root, "route_infos"), "display_name", ROUTE_PREFIX) \
+        .select("id", "display_name")
 
 
 def earliest_report(spark: SparkSession, root: str) -> DataFrame:
     """The first report by time, then id, then arrival (a take-ordered of
     one row per task)."""
-    return (reports(spark, root).orderBy("time", "id", "received_at")
-            .select("id", "time", "received_at").limit(1))
+    return first_row(reports(spark, root).select("id", "time", "received_at"),
+                     ["time", "id", "received_at"])
 
 
 def vehicle_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
