@@ -20,6 +20,19 @@ def series_key(labels: Column) -> Column:
         ",")
 
 
+LABELS_TYPE = "map<string,string>"
+
+
+def labels_text(labels: Column) -> Column:
+    """The label map as JSON with entries sorted by key: a string that can be
+    a grouping key (maps cannot), turned back by ``labels_from_text``."""
+    return F.to_json(F.map_from_entries(F.array_sort(F.map_entries(labels))))
+
+
+def labels_from_text(text: Column) -> Column:
+    return F.from_json(text, LABELS_TYPE)
+
+
 def label(labels: Column, name: str) -> Column:
     """A label's value; a missing label reads as the empty string."""
     return F.coalesce(F.try_element_at(labels, F.lit(name)), F.lit(""))

@@ -15,7 +15,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from signalyard.functions.labels import Matcher, all_match, full_match, label, series_key
+from signalyard.functions.labels import (Matcher, all_match, full_match, label, labels_from_text,
+                                        labels_text, series_key)
 from signalyard.functions.scan import blocked_lag
 
 
@@ -65,8 +66,17 @@ def select_series(samples: DataFrame, name: str | Sequence[str],
     picked = samples.filter(F.col("name").isin(names) if len(names) > 1
                             else F.col("name") == names[0])
     picked = picked.filter(all_match(F.col("labels"), matchers))
-    keyed = picked.withColumn("series_key", series_key(F.col("labels")))
-    return keyed.dropDuplicates(["name", "series_key", "ts", "value"])
+    keyed = picked.select("name", series_key(F.col("labels")).alias("series_key"),
+                          labels_text(F.col("labels")).alias("labels_json"), "ts", "value")
+    # Every column is a key, so the dedup is a hash aggregate (a map value
+    # carried through it would force a sort-based one).
+    return keyed.distinct().withColumn("labels", labels_from_text(F.col("labels_json")))
+
+
+def _with_labels_json(samples: DataFrame) -> DataFrame:
+    if "labels_json" in samples.columns:
+        return samples
+    return samples.withColumn("labels_json", labels_text(F.col("labels")))
 
 
 def _in_range(grid: Grid, window_us: int) -> Column:
@@ -106,8 +116,11 @@ def sample_at(samples: DataFrame, grid: Grid,
     answers, which keeps the fan-out to the gap between samples."""
     lb = int(lookback.total_seconds() * 1_000_000)
     ts_us = F.unix_micros("ts")
-    keys = ["name", "series_key"]
-    samples = samples.filter(_in_range(grid, lb))
+    keys = ["name", "series_key", "labels_json"]
+    # One value per series and time (the larger when a time repeats), so the
+    # newest sample is a plain max_by over the time: a hash aggregate.
+    samples = (_with_labels_json(samples).filter(_in_range(grid, lb))
+               .groupBy(*keys, "ts").agg(F.max("value").alias("value")))
     if lb <= grid.step_us:
         t_us = _first_step_at_or_after(ts_us, grid)
         cand = (samples.withColumn("_t", t_us)
@@ -118,10 +131,10 @@ def sample_at(samples: DataFrame, grid: Grid,
         with_next = samples.withColumn("_next", F.lead(ts_us).over(w))
         hi = F.least(F.coalesce(F.col("_next"), ts_us + F.lit(lb)), ts_us + F.lit(lb))
         cand = with_next.withColumn("_t", F.explode(_steps_covered(ts_us, hi, grid)))
-    newest = F.max_by(F.struct("value", "labels"), F.struct("ts", "value"))
-    return (cand.groupBy(*keys, "_t").agg(newest.alias("_s"))
-            .select(*keys, F.col("_s.labels").alias("labels"),
-                    F.timestamp_micros("_t").alias("t"), F.col("_s.value").alias("value")))
+    newest = F.max_by("value", F.unix_micros("ts"))
+    return (cand.groupBy(*keys, "_t").agg(newest.alias("value"))
+            .select("name", "series_key", labels_from_text(F.col("labels_json")).alias("labels"),
+                    F.timestamp_micros("_t").alias("t"), "value"))
 
 
 def counter_rate(samples: DataFrame, grid: Grid,
@@ -135,13 +148,13 @@ def counter_rate(samples: DataFrame, grid: Grid,
     sample in the window; at least two samples are needed.  No
     extrapolation to the window edges."""
     w_us = int(window.total_seconds() * 1_000_000)
-    keys = ["name", "series_key"]
-    samples = samples.filter(_in_range(grid, w_us))
+    keys = ["name", "series_key", "labels_json"]
+    samples = _with_labels_json(samples).filter(_in_range(grid, w_us))
     ts_us = F.unix_micros("ts")
     # Consecutive samples of a series, split into daily blocks so that one
     # very long series does not sit in one task.
     day = F.floor(F.col("ts_us") / F.lit(86_400_000_000))
-    pairs = blocked_lag(samples.select(*keys, "labels", ts_us.alias("ts_us"), "value"),
+    pairs = blocked_lag(samples.select(*keys, ts_us.alias("ts_us"), "value"),
                         keys, ["ts_us", "value"], day, ["ts_us", "value"], "prev_")
     pairs = (pairs.withColumnRenamed("prev_ts_us", "prev_us").withColumnRenamed("prev_value", "prev_v")
              .filter(F.col("prev_us").isNotNull()))
@@ -158,9 +171,10 @@ def counter_rate(samples: DataFrame, grid: Grid,
             F.col("ts_us"), F.col("prev_us") + F.lit(w_us), grid)))
     agg = cand.groupBy(*keys, "_t").agg(
         F.sum("delta").alias("increase"), F.min("prev_us").alias("first_us"),
-        F.max("ts_us").alias("last_us"), F.first("labels").alias("labels"))
+        F.max("ts_us").alias("last_us"))
     secs = (F.col("last_us") - F.col("first_us")) / F.lit(1_000_000.0)
-    return agg.select(*keys, "labels", F.timestamp_micros("_t").alias("t"),
+    return agg.select("name", "series_key", labels_from_text(F.col("labels_json")).alias("labels"),
+                      F.timestamp_micros("_t").alias("t"),
                       "increase", F.try_divide(F.col("increase"), secs).alias("rate"))
 
 
