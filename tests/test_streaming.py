@@ -83,3 +83,40 @@ def test_watch_stream_equals_replay(spark, odd, tmp_path):
     got = autoscale.autoscale_watch(spark, src, out).collect()
     want = autoscale.autoscale_replay(spark, odd, str(tmp_path / "replay")).collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_fleet_ingest_survives_a_restart(spark, odd, tmp_path):
+    from signalyard.operators.fleet import REPORT_COLUMNS
+    from signalyard.plans import fleet
+    from signalyard.streaming.fleet import ingest_batch, run_ingest
+    reports = spark.read.parquet(f"{odd}/vehicle_reports.parquet")
+    src, base = str(tmp_path / "in"), str(tmp_path / "fleet")
+    cutoff = F.lit("2026-04-13 00:00:00").cast("timestamp")
+    reports.filter(F.col("received_at") < cutoff).write.parquet(f"{src}/vehicle_reports.parquet")
+    args = (f"{base}/vehicles", f"{base}/by_tile", f"{base}/ck")
+    run_ingest(read_table_stream(spark, src, "vehicle_reports"), *args)
+    reports.filter(F.col("received_at") >= cutoff).write.mode("append") \
+        .parquet(f"{src}/vehicle_reports.parquet")
+    run_ingest(read_table_stream(spark, src, "vehicle_reports"), *args)
+    # A replayed batch changes nothing.
+    ingest_batch(reports.filter(F.col("received_at") < cutoff), args[0], args[1])
+    cols = REPORT_COLUMNS + ["tile_id", "time_id"]
+    got = sorted(map(tuple, spark.read.parquet(args[0]).select(*cols).collect()))
+    want = sorted(map(tuple, fleet.vehicle_positions_indexed(spark, odd).select(*cols).collect()))
+    assert got == want
+
+
+def test_request_sums_do_not_depend_on_batching(spark, odd, tmp_path):
+    from signalyard.operators.carbon import parse_lines, request_sums
+    from signalyard.streaming.carbon import run_request_sums
+    lines = spark.read.parquet(f"{odd}/carbon_lines.parquet")
+    src = str(tmp_path / "in")
+    cutoff = F.lit("2026-04-13 00:00:00").cast("timestamp")
+    lines.filter(F.col("received_at") < cutoff).write.parquet(f"{src}/carbon_lines.parquet")
+    table_path, ck = str(tmp_path / "sums"), str(tmp_path / "ck")
+    run_request_sums(read_table_stream(spark, src, "carbon_lines"), table_path, ck)
+    lines.filter(F.col("received_at") >= cutoff).write.mode("append").parquet(f"{src}/carbon_lines.parquet")
+    table = run_request_sums(read_table_stream(spark, src, "carbon_lines"), table_path, ck)
+    got = sorted(map(tuple, table.read().select("env", "bucket_start", "value", "lines").collect()))
+    want = sorted(map(tuple, request_sums(parse_lines(lines)).collect()))
+    assert [(a, b, round(c, 6), d) for a, b, c, d in got] == [(a, b, round(c, 6), d) for a, b, c, d in want]
