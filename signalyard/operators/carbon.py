@@ -62,7 +62,8 @@ class Policy:
 RETENTIONS = [Policy(r"^carbon\.", "60s:90d"),
               Policy(r"^stats.*", "10s:1d,1m:7d,10m:1y"),
               Policy(r".*", "60s:1d")]
-# Roll-up methods with their minimum fill, first match wins.
+# Roll-up methods with their minimum fill, first match wins.  Counts roll
+# up with max as configured; pass a rule with "sum" to add them instead.
 ROLLUPS = [(r"\.min$", "min", 0.1), (r"\.max$", "max", 0.1),
            (r"\.count$", "max", 0.0), (r".*", "average", 0.5)]
 
@@ -113,13 +114,16 @@ def roll_up(tier: DataFrame, width_seconds: int, slots: int) -> DataFrame:
     """Buckets of ``width_seconds`` from the tier below, which has ``slots``
     slots per bucket.  A bucket exists when filled / slots reaches the
     path's fill (and at least one slot is filled); its value is the path's
-    method over the filled slots."""
+    method (``average``, ``min``, ``max`` or ``sum``) over the filled
+    slots."""
     b = tier.withColumn("bucket_start", floor_time(F.col("bucket_start"), width_seconds))
     agg = b.groupBy("path", "method", "fill", "bucket_start").agg(
         F.avg("value").alias("_avg"), F.min("value").alias("_min"),
-        F.max("value").alias("_max"), F.count(F.lit(1)).alias("_n"))
+        F.max("value").alias("_max"), F.sum("value").alias("_sum"),
+        F.count(F.lit(1)).alias("_n"))
     value = (F.when(F.col("method") == "min", F.col("_min"))
-             .when(F.col("method") == "max", F.col("_max")).otherwise(F.col("_avg")))
+             .when(F.col("method") == "max", F.col("_max"))
+             .when(F.col("method") == "sum", F.col("_sum")).otherwise(F.col("_avg")))
     return (agg.filter((F.col("_n") > 0) & (F.col("_n") / F.lit(slots) >= F.col("fill")))
             .select("path", "method", "fill", "bucket_start", value.alias("value")))
 

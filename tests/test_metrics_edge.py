@@ -71,6 +71,15 @@ def test_downsample_fill(spark):
     assert got == {("stats.a", 60): 4.0}
 
 
+def test_rollup_sum(spark):
+    rows = [("stats_counts.a", T0 + timedelta(seconds=s), float(v), T0, "sum", 0.0)
+            for s, v in [(0, 2), (10, 4), (30, 6)]]
+    pts = spark.createDataFrame(rows, "path string, ts timestamp, value double, received_at timestamp, "
+                                      "method string, fill double")
+    got = {r.tier: r.value for r in C.downsample(pts).collect() if r.tier != 10}
+    assert got == {60: 12.0, 600: 12.0}
+
+
 def test_carbon_line_validation(spark):
     # Made-up metric lines, several deliberately malformed.
     lines = spark.createDataFrame([(x,) for x in [
