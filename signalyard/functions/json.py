@@ -55,10 +55,6 @@ def get(v: Column, path: str, type_: str = "variant") -> Column:
     return F.try_variant_get(v, path, type_)
 
 
-def is_object_text(value: Column, parsed: Column) -> Column:
-    return is_object(value, parsed)
-
-
 def fields_once(df: DataFrame, fields: dict[str, Column]) -> DataFrame:
     """Adds the given columns, each computed once per row (see
     ``parse_once``): later filters on them are not expanded into their

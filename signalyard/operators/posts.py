@@ -37,16 +37,9 @@ def reject_messages(messages: DataFrame) -> DataFrame:
             .drop(POST))
 
 
-def _hashtag_text(entry: Column) -> Column:
-    """Text of one hashtag entry: strings as they are, numbers in decimal
-    form; anything else is null."""
-    text = J.get(entry, "$.text")
-    return (F.when(J.is_string(text), F.variant_get(text, "$", "string"))
-            .when(J.is_number(text), F.variant_get(text, "$", "string")))
-
-
 def _hashtag_text_v(text: Column) -> Column:
-    """``_hashtag_text`` for an entry's ``text`` already given as a variant."""
+    """Text of one hashtag entry (a variant): strings as they are, numbers in
+    decimal form; anything else is null."""
     return (F.when(J.is_string(text), F.variant_get(text, "$", "string"))
             .when(J.is_number(text), F.variant_get(text, "$", "string")))
 

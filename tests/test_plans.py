@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from signalyard.plans import alerts, autoscale, carbon, fleet, jmx, logs, metrics, posts, scrape, traces
+from signalyard.plans import alerts, autoscale, carbon, fleet, jmx, logs, metrics, posts, scrape
 
 LAZY = {
     posts: ["hashtag_extract", "hashtag_counts", "hashtag_top25", "hashtag_weights",
