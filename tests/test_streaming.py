@@ -42,8 +42,9 @@ def test_totals_survive_a_restart_and_a_replay(spark, odd, tmp_path):
     got = {r.hashtag: r["count"] for r in table.read().collect()}
     assert got == expected_counts(spark, odd)
     # A batch id already merged is skipped.
-    last = table.meta()["batch_id"]
+    last = table.last_batch()
     assert table.merge(last, spark.createDataFrame([("#x", 99)], "hashtag string, count bigint")) is False
+    assert {r.hashtag: r["count"] for r in table.read().collect()} == got
 
 
 def test_folding_twice_counts_each_batch_once(spark, odd, tmp_path):
@@ -56,6 +57,17 @@ def test_folding_twice_counts_each_batch_once(spark, odd, tmp_path):
     assert got == expected_counts(spark, odd)
 
 
+def test_change_log_keeps_newest_per_key(spark, tmp_path):
+    from signalyard.sinks.changelog import ChangeLogTable
+    table = ChangeLogTable(spark, str(tmp_path / "t"), "k string, v bigint", ["k"])
+    table.merge(0, spark.createDataFrame([("a", 1), ("b", 2)], "k string, v bigint"))
+    table.merge(1, spark.createDataFrame([("b", 5)], "k string, v bigint"))
+    assert table.compact() == 1
+    table.merge(2, spark.createDataFrame([("a", 7), ("c", 1)], "k string, v bigint"))
+    assert table.merge(1, spark.createDataFrame([("b", 0)], "k string, v bigint")) is False
+    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 7), ("b", 5), ("c", 1)]
+
+
 def test_versioned_table_replaces_by_key(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "t"), "k string, v bigint", ["k"])
     table.merge(0, spark.createDataFrame([("a", 1), ("b", 2)], "k string, v bigint"))
