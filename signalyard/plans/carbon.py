@@ -117,11 +117,14 @@ def request_stream_sums(spark: SparkSession, root: str, out: str | None = None)
     """Streams the plain-text lines and keeps per-environment request sums
     in 10-second buckets (table below ``out``, paths ``<env>.requests``)."""
     from signalyard.session import scratch_path
-    from signalyard.streaming.carbon import run_request_sums
+    from signalyard.streaming.carbon import run_request_sums, with_emission
     from signalyard.streaming.sources import read_table_stream
     base = out or scratch_path(spark, "request-sums")
     table = run_request_sums(read_table_stream(spark, root, "carbon_lines"),
                              f"{base}/table", f"{base}/checkpoint")
+    results = with_emission(table.read())
+    results.select("path", "bucket_start", "value", "lines", "emitted") \
+        .write.mode("overwrite").parquet(f"{base}/results")
     return table.read().select("env", "bucket_start", "value", "lines")
 
 

@@ -1,9 +1,9 @@
 """Streaming sums of ``<env>.requests`` lines in 10-second buckets.
 
-Every line counts, however late: each micro-batch adds its partial sums to
-a keyed table.  A bucket counts as emitted once the newest event time seen
-passes its end by the lateness allowance (50 s); a later line still
-updates it."""
+Every line counts, however late: each micro-batch appends its partial sums
+to a change log keyed by (env, bucket), and reads add them up.  A bucket
+counts as emitted once the newest event time seen passes its end by the
+lateness allowance (50 s); a later line still updates it."""
 
 from __future__ import annotations
 
@@ -11,37 +11,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.operators.carbon import parse_lines, request_sums
-from signalyard.sinks.versioned import VersionedTable
+from signalyard.sinks.changelog import ChangeLogTable
 from signalyard.streaming.sources import run_available
 
-SCHEMA = ("path string, env string, bucket_start timestamp, value double, lines bigint, "
-          "emitted boolean")
+SCHEMA = "env string, bucket_start timestamp, value double, lines bigint"
 
 
 def run_request_sums(stream: DataFrame, table_path: str, checkpoint: str,
-                     bucket_seconds: int = 10, allowed_lateness: int = 50) -> VersionedTable:
+                     bucket_seconds: int = 10, compact_every: int = 100) -> ChangeLogTable:
     spark = stream.sparkSession
-    table = VersionedTable(spark, table_path, SCHEMA, ["env", "bucket_start"])
+    table = ChangeLogTable(spark, table_path, SCHEMA, ["env", "bucket_start"], mode="sum")
     table.ensure()
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(batch)
-        sums = request_sums(parsed, bucket_seconds)
-        newest = sums.agg(F.max("bucket_start")).collect()[0][0]
-        seen = table.meta().get("newest_event_us")
-        newest_us = max(int(seen) if seen is not None else -(1 << 62),
-                        int(newest.timestamp() * 1e6) + bucket_seconds * 1_000_000 - 1
-                        if newest else -(1 << 62))
-
-        def combine(stored: DataFrame, delta: DataFrame) -> DataFrame:
-            total = (stored.select("env", "bucket_start", "value", "lines")
-                     .unionByName(delta.select("env", "bucket_start", "value", "lines"))
-                     .groupBy("env", "bucket_start")
-                     .agg(F.sum("value").alias("value"), F.sum("lines").cast("bigint").alias("lines")))
-            closes = F.unix_micros("bucket_start") + F.lit((bucket_seconds + allowed_lateness) * 1_000_000)
-            return total.select(F.concat(F.col("env"), F.lit(".requests")).alias("path"), "env",
-                                "bucket_start", "value", "lines",
-                                (closes <= F.lit(newest_us)).alias("emitted"))
-        table.merge(batch_id, sums, combine, extra_meta={"newest_event_us": newest_us})
+        sums = request_sums(parse_lines(batch), bucket_seconds)
+        table.merge(batch_id, sums.select("env", "bucket_start", "value", "lines"))
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            table.compact()
     run_available(stream.writeStream.foreachBatch(each), checkpoint)
+    table.compact()
     return table
+
+
+def with_emission(sums: DataFrame, bucket_seconds: int = 10, allowed_lateness: int = 50) -> DataFrame:
+    """Adds ``path`` (``<env>.requests``) and ``emitted``: whether event time
+    has passed the bucket's end by the allowance.  The newest event time is
+    one number, taken with a global aggregate."""
+    newest = sums.agg(F.max("bucket_start")).collect()[0][0]
+    if newest is None:
+        return sums.withColumn("path", F.lit(None).cast("string")).withColumn("emitted", F.lit(False))
+    newest_us = int(newest.timestamp() * 1e6) + bucket_seconds * 1_000_000 - 1
+    closes = F.unix_micros("bucket_start") + F.lit((bucket_seconds + allowed_lateness) * 1_000_000)
+    return sums.withColumns({"path": F.concat(F.col("env"), F.lit(".requests")),
+                             "emitted": closes <= F.lit(newest_us)})
