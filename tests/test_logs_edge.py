@@ -72,10 +72,17 @@ def test_tag_routes(spark):
 
 
 def test_expiry_lists_before_removing(spark, tmp_path):
-    root = str(tmp_path / "index")
+    import pytest
+    from signalyard.sinks.partitioned import append_new
     rows = [("web-01", date(2024, 1, 1), 1), ("web-01", date(2024, 2, 1), 2), ("db-01", date(2024, 1, 2), 3)]
-    spark.createDataFrame(rows, "received_from string, day date, n int") \
-        .write.partitionBy("received_from", "day").parquet(root)
+    events = spark.createDataFrame(rows, "received_from string, day date, n int")
+    foreign = str(tmp_path / "foreign")
+    events.write.partitionBy("received_from", "day").parquet(foreign)
+    assert expire_daily_partitions(spark, foreign, date(2024, 2, 15), 30, prefix="web").count() == 1
+    with pytest.raises(PermissionError):
+        expire_daily_partitions(spark, foreign, date(2024, 2, 15), 30, prefix="web", delete=True)
+    root = str(tmp_path / "index")
+    append_new(events, root, ["received_from", "day"], ["n"])
     listed = expire_daily_partitions(spark, root, date(2024, 2, 15), 30, prefix="web")
     assert [tuple(r) for r in listed.collect()] == [("web-01", date(2024, 1, 1))]
     assert spark.read.parquet(root).count() == 3
