@@ -132,3 +132,16 @@ def test_request_sums_do_not_depend_on_batching(spark, odd, tmp_path):
     got = sorted(map(tuple, table.read().select("env", "bucket_start", "value", "lines").collect()))
     want = sorted(map(tuple, request_sums(parse_lines(lines)).collect()))
     assert [(a, b, round(c, 6), d) for a, b, c, d in got] == [(a, b, round(c, 6), d) for a, b, c, d in want]
+
+
+def test_fold_adds_only_new_batches(spark, tmp_path):
+    from signalyard.sinks.count_batches import write_count_batch
+    out, state = str(tmp_path / "batches"), str(tmp_path / "state")
+    schema = "interval long, hashtag string, count long, rank int"
+    write_count_batch(spark.createDataFrame([(100, "#a", 2, 1), (100, "#b", 1, 2)], schema), out, "tags", 0)
+    fold_committed_batches(spark, out, "tags", state)
+    write_count_batch(spark.createDataFrame([(105, "#a", 3, 1)], schema), out, "tags", 1)
+    table = fold_committed_batches(spark, out, "tags", state)
+    table = fold_committed_batches(spark, out, "tags", state)
+    assert sorted(tuple(r) for r in table.read().collect()) == [("#a", 5), ("#b", 1)]
+    assert sorted(r.item for r in table.ledger().collect()) == ["tags-0", "tags-1"]
