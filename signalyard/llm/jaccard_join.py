@@ -9,18 +9,19 @@ its home region is that of its rarest one.  Two documents within distance
 the ``n - ceil(t * n) + 1`` rarest shingles of each is shared; a document is
 replicated to the regions in this window, and no linked pair is missed.
 
-Inside a region a document becomes the next pivot.  All others are compared
-with it on their whole texts and are parted into rings by their distance from
-it; only documents of the same or the next ring can be linked.  The rings are
-joined in the same way until each holds one document or one component.  A
-group of thousands of near copies thus costs a comparison for each copy and
-pivot, not one for each pair.
+A large region is joined again by pivots of its own, documents from the middle
+of a group of near copies.  All others are compared with such a pivot on their
+whole texts, until the region holds one component.  What is left open is
+compared pair by pair, but only where the distances from the first pivot
+differ by no more than linked documents' can.  A group of thousands of near
+copies thus costs a few comparisons for each copy, not one for each pair.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ from signalyard.sources.tables import read_table
 
 # Shared shingles whose ranks every executor holds, 9 bytes each.
 RANKED_SHINGLES = 3_000_000
+# Documents that large regions are compared with in turn before their open pairs are.
+PIVOTS = 2
 # Regions of up to so many documents compare all their open pairs at once.
 SMALL_REGION = 40
 # Documents compared with one pivot by one task.
@@ -185,7 +188,7 @@ def link_documents(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> D
     """
     spark = docs.sparkSession
     per_mille = round(similarity * 1000)
-    threshold = 1 - per_mille / 1000
+    reach = max(1 - per_mille / 1000, 1e-9)
     sketches = save(_sketches(docs, size, per_mille), "sketches")
     # Documents with the same set are one point: the smallest id stands for them.
     known = sketches.where("doc_id is not null and digest is not null")
@@ -196,46 +199,59 @@ def link_documents(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> D
         F.col("doc_id").alias("a"), F.col("head").alias("b"))
     points = known.join(copies, "digest", "left").where("head is null or head = doc_id").select("doc_id", "n", "low")
 
-    regions = save(_regions(points, per_mille), "regions").withColumn("ring", F.lit(0).cast("long"))
+    regions = save(_regions(points, per_mille), "regions")
+    # The documents whose pivots most others share lie in the middle of a group of near copies.
+    sizes = regions.groupBy("region").agg(F.count("*").alias("size")).where("size > 1")
+    regions = save(regions.join(sizes, "region"), "shared-regions")
+    weights = regions.groupBy("doc_id").agg(F.sum("size").alias("weight"))
+    regions = regions.drop("size").join(small(weights), "doc_id").withColumn("distance", F.lit(0.0))
+
     edges = empty(spark, "a long, b long")
     seen = empty(spark, "a long, b long, distance double, linked boolean")
     labels = None
-    while True:
+    for step in count():
         # Regions of one document or of one component are done.
         open_ = regions.withColumn("component", F.col("doc_id"))
         if labels is not None:
             open_ = (regions.join(small(labels), F.col("doc_id") == F.col("node"), "left")
                      .withColumn("component", F.coalesce("component", "doc_id")).drop("node"))
-        keys = ["region", "ring"]
-        tops = (open_.groupBy(*keys).agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"),
-                                         F.min("component").alias("c0"), F.max("component").alias("c1"))
-                .where("c0 < c1").drop("c0", "c1"))
-        open_ = save(open_.join(tops, keys), "open-regions")
+        middle = F.max(F.struct("weight", (-F.col("doc_id")).alias("id"), "component"))
+        tops = (open_.groupBy("region").agg(middle.alias("middle"), F.count("*").alias("size"),
+                                            F.min("component").alias("c0"), F.max("component").alias("c1"))
+                .where("c0 < c1").select("region", "size", (-F.col("middle.id")).alias("pivot"),
+                                         F.col("middle.component").alias("pivot_component")))
+        open_ = save(open_.join(tops, "region"), "open-regions")
         if open_.isEmpty():
             break
-        to_pivot = open_.where((F.col("size") > SMALL_REGION) & (F.col("doc_id") != F.col("pivot"))).select(
+        last = step == PIVOTS
+        large = F.lit(False) if last else F.col("size") > SMALL_REGION
+        to_pivot = open_.where(large & (F.col("component") != F.col("pivot_component"))).select(
             F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
-        few = open_.where(F.col("size") <= SMALL_REGION).select(*keys, "doc_id", "n", "component")
-        other = few.select(*keys, F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("component").alias("c"))
-        in_few = (few.join(other, keys).where("doc_id < b and component <> c")
+        # Documents at distances from the pivot that differ by more than the threshold can't be linked.
+        few = open_.where(~large).select("region", "doc_id", "n", "component", "distance",
+                                         F.floor(F.col("distance") / reach).alias("ring"))
+        other = few.select("region", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("component").alias("c"),
+                           F.col("distance").alias("d"), F.explode(F.array(*(F.col("ring") + i for i in (-1, 0, 1)))).alias("ring"))
+        in_few = (few.join(other, ["region", "ring"]).where("doc_id < b and component <> c")
+                  .where(F.abs(F.col("distance") - F.col("d")) <= reach)
                   .where(1000 * F.least("n", "m") >= per_mille * F.greatest("n", "m"))
                   .select(F.col("doc_id").alias("a"), "b"))
         fresh = save(to_pivot.union(in_few).distinct().join(small(seen.select("a", "b")), ["a", "b"], "left_anti"),
                      "pairs")
         if not fresh.isEmpty():
-            seen = save(seen.unionByName(_compare(fresh, docs, size, per_mille)), "compared")
-            edges = seen.where("linked").select("a", "b")
-            labels = save(components(edges), "labels")
-        # Rings round the pivot; a document also joins the ring before its own, as a guest.
-        ring = F.floor(F.col("distance") / threshold).cast("long") if threshold > 0 else F.lit(0).cast("long")
-        regions = (open_.where((F.col("size") > SMALL_REGION) & (F.col("doc_id") != F.col("pivot")))
-                   .join(seen.select(F.col("a").alias("pivot"), F.col("b").alias("doc_id"), "distance"),
-                         ["pivot", "doc_id"])
-                   .withColumn("own", ring)
-                   .select("region", "doc_id", "n", F.explode(F.when(F.col("own") > 0, F.array("own", F.col("own") - 1))
-                                                              .otherwise(F.array("own"))).alias("next"), "ring")
-                   .select("region", "doc_id", "n", F.xxhash64("ring", "next").alias("ring")))
-        regions = save(regions, "regions")
+            compared = save(_compare(fresh, docs, size, per_mille), "compared")
+            seen = seen.unionByName(compared)
+            if not compared.where("linked").isEmpty():
+                edges = seen.where("linked").select("a", "b")
+                labels = None if last else save(components(edges), "labels")
+        if last:
+            break
+        # The pivot has been compared with all others of its region, or is linked with them, and leaves it.
+        regions = open_.where(large & (F.col("doc_id") != F.col("pivot")))
+        if step == 0:  # all others have a distance from the first pivot
+            known = seen.select(F.col("a").alias("pivot"), F.col("b").alias("doc_id"), "distance")
+            regions = regions.drop("distance").join(small(known), ["pivot", "doc_id"])
+        regions = regions.select("region", "doc_id", "n", "weight", "distance")
 
     edges = edges.union(equal.where("a <> b"))
     found = components(edges)
