@@ -9,19 +9,18 @@ its home region is that of its rarest one.  Two documents within distance
 the ``n - ceil(t * n) + 1`` rarest shingles of each is shared; a document is
 replicated to the regions in this window, and no linked pair is missed.
 
-A large region is joined again by pivots of its own, documents from the middle
-of a group of near copies.  All others are compared with such a pivot on their
-whole texts, until the region holds one component.  What is left open is
-compared pair by pair, but only where the distances from the first pivot
-differ by no more than linked documents' can.  A group of thousands of near
-copies thus costs a few comparisons for each copy, not one for each pair.
+A large region is joined again by a pivot of its own, a document from the middle
+of its group of near copies.  All others are compared with it on their whole
+texts, and most regions then hold one component.  The others are parted into
+rings by the distance from the pivot, as wide as a link is long: a document is
+replicated to the neighbouring rings only.  A ring is joined in blocks that
+yield links between components, never all pairs.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -30,17 +29,17 @@ from pyspark.sql import functions as F
 
 from signalyard.llm.components import components
 from signalyard.llm.shingles import shingle_sets
-from signalyard.llm.tables import empty, save, small, text_blocks
+from signalyard.llm.tables import save, small, text_blocks
 from signalyard.sources.tables import read_table
 
 # Shared shingles whose ranks every executor holds, 9 bytes each.
 RANKED_SHINGLES = 3_000_000
-# Documents that large regions are compared with in turn before their open pairs are.
-PIVOTS = 2
-# Regions of up to so many documents compare all their open pairs at once.
+# Regions of up to so many documents compare all their pairs at once.
 SMALL_REGION = 40
 # Documents compared with one pivot by one task.
 BLOCK = 2_000
+# Documents of a ring that a task holds at a time.
+HELD = 500
 
 
 def _window(n: int, per_mille: int) -> int:
@@ -174,6 +173,64 @@ def _compare(pairs: DataFrame, docs: DataFrame, size: int, per_mille: int) -> Da
             .mapInArrow(compare, "a long, b long, distance double, linked boolean"))
 
 
+def _join_rings(members: DataFrame, docs: DataFrame, size: int, per_mille: int) -> DataFrame:
+    """``(a, b)``: a link of each document with every other component that it is linked with.
+
+    ``members`` has ``pivot``, ``ring``, ``doc_id`` and ``component``.  The
+    documents of a ring are held in blocks; those of the same and the
+    neighbouring rings pass by and are compared with a whole block at once.
+    """
+    texts = save(docs.select("doc_id", "text").join(small(members.select("doc_id").distinct()), "doc_id", "left_semi"),
+                 "open-texts")
+    blocks = small(members.groupBy("pivot", "ring").agg(F.ceil(F.count("*") / HELD).cast("int").alias("blocks")))
+    held = (members.join(blocks, ["pivot", "ring"])
+            .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")).withColumn("passing", F.lit(False)))
+    passing = (members.withColumn("ring", F.explode(F.array(*(F.col("ring") + i for i in (-1, 0, 1)))))
+               .join(blocks, ["pivot", "ring"])
+               .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("passing", F.lit(True)))
+    keys = ["pivot", "ring", "block", "passing"]
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, ids, sets, index = None, [], [], None
+        for batch in batches:
+            links: list[tuple[int, int]] = []
+            rows = list(zip(*(batch.column(i).to_pylist() for i in range(6))))
+            for first, data, offsets in text_blocks(batch.column(6)):
+                for (*now, passes, doc, component), own in zip(rows[first:], shingle_sets(data, offsets, size)):
+                    if key != now:
+                        key, ids, sets, index = now, [], [], None
+                    if not passes:
+                        ids.append((doc, component))
+                        sets.append(own)
+                        continue
+                    if index is None:
+                        lengths = np.array([len(x) for x in sets])
+                        tokens = np.concatenate(sets)
+                        order = np.argsort(tokens, kind="stable")
+                        index = tokens[order], np.repeat(np.arange(len(sets)), lengths)[order], lengths, np.array(ids)
+                    links += _linked(doc, component, own, *index, per_mille)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    return (held.unionByName(passing).join(texts, "doc_id").select(*keys, "doc_id", "component", "text")
+            .repartition("pivot", "ring", "block").sortWithinPartitions(*keys)
+            .mapInArrow(join, "a long, b long"))
+
+
+def _linked(doc: int, component: int, own: np.ndarray, tokens: np.ndarray, owners: np.ndarray, lengths: np.ndarray,
+            ids: np.ndarray, per_mille: int) -> list[tuple[int, int]]:
+    """One link of ``doc`` with each other component of a block, read from the block's index of shingles."""
+    shared = np.zeros(len(lengths), np.int64)
+    for a in range(0, len(own), 1000):
+        low, high = (np.searchsorted(tokens, own[a:a + 1000], side) for side in ("left", "right"))
+        counts = high - low
+        at = np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)
+        shared += np.bincount(owners[at], minlength=len(lengths))
+    near = (1000 * shared >= per_mille * (len(own) + lengths - shared)) & (ids[:, 1] != component)
+    _, first = np.unique(ids[near, 1], return_index=True)
+    return [(doc, int(x)) for x in ids[near, 0][first]]
+
+
 def link_documents(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``links`` and ``component_id``.
 
@@ -204,54 +261,33 @@ def link_documents(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> D
     sizes = regions.groupBy("region").agg(F.count("*").alias("size")).where("size > 1")
     regions = save(regions.join(sizes, "region"), "shared-regions")
     weights = regions.groupBy("doc_id").agg(F.sum("size").alias("weight"))
-    regions = regions.drop("size").join(small(weights), "doc_id").withColumn("distance", F.lit(0.0))
-
-    edges = empty(spark, "a long, b long")
-    seen = empty(spark, "a long, b long, distance double, linked boolean")
-    labels = None
-    for step in count():
-        # Regions of one document or of one component are done.
-        open_ = regions.withColumn("component", F.col("doc_id"))
-        if labels is not None:
-            open_ = (regions.join(small(labels), F.col("doc_id") == F.col("node"), "left")
-                     .withColumn("component", F.coalesce("component", "doc_id")).drop("node"))
-        middle = F.max(F.struct("weight", (-F.col("doc_id")).alias("id"), "component"))
-        tops = (open_.groupBy("region").agg(middle.alias("middle"), F.count("*").alias("size"),
-                                            F.min("component").alias("c0"), F.max("component").alias("c1"))
-                .where("c0 < c1").select("region", "size", (-F.col("middle.id")).alias("pivot"),
-                                         F.col("middle.component").alias("pivot_component")))
-        open_ = save(open_.join(tops, "region"), "open-regions")
-        if open_.isEmpty():
-            break
-        last = step == PIVOTS
-        large = F.lit(False) if last else F.col("size") > SMALL_REGION
-        to_pivot = open_.where(large & (F.col("component") != F.col("pivot_component"))).select(
-            F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
-        # Documents at distances from the pivot that differ by more than the threshold can't be linked.
-        few = open_.where(~large).select("region", "doc_id", "n", "component", "distance",
-                                         F.floor(F.col("distance") / reach).alias("ring"))
-        other = few.select("region", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("component").alias("c"),
-                           F.col("distance").alias("d"), F.explode(F.array(*(F.col("ring") + i for i in (-1, 0, 1)))).alias("ring"))
-        in_few = (few.join(other, ["region", "ring"]).where("doc_id < b and component <> c")
-                  .where(F.abs(F.col("distance") - F.col("d")) <= reach)
-                  .where(1000 * F.least("n", "m") >= per_mille * F.greatest("n", "m"))
-                  .select(F.col("doc_id").alias("a"), "b"))
-        fresh = save(to_pivot.union(in_few).distinct().join(small(seen.select("a", "b")), ["a", "b"], "left_anti"),
-                     "pairs")
-        if not fresh.isEmpty():
-            compared = save(_compare(fresh, docs, size, per_mille), "compared")
-            seen = seen.unionByName(compared)
-            if not compared.where("linked").isEmpty():
-                edges = seen.where("linked").select("a", "b")
-                labels = None if last else save(components(edges), "labels")
-        if last:
-            break
-        # The pivot has been compared with all others of its region, or is linked with them, and leaves it.
-        regions = open_.where(large & (F.col("doc_id") != F.col("pivot")))
-        if step == 0:  # all others have a distance from the first pivot
-            known = seen.select(F.col("a").alias("pivot"), F.col("b").alias("doc_id"), "distance")
-            regions = regions.drop("distance").join(small(known), ["pivot", "doc_id"])
-        regions = regions.select("region", "doc_id", "n", "weight", "distance")
+    regions = regions.join(small(weights), "doc_id")
+    middle = F.max(F.struct("weight", (-F.col("doc_id")).alias("id")))
+    regions = regions.join(regions.groupBy("region").agg((-middle["id"]).alias("pivot")), "region")
+    regions = save(regions.select("region", "size", "pivot", "doc_id", "n"), "centred-regions")
+    large = F.col("size") > SMALL_REGION
+    to_pivot = regions.where(large & (F.col("doc_id") != F.col("pivot"))).select(
+        F.col("pivot").alias("a"), F.col("doc_id").alias("b"))
+    few = regions.where(~large)
+    in_few = (few.join(few.select("region", F.col("doc_id").alias("b"), F.col("n").alias("m")), "region")
+              .where("doc_id < b").where(1000 * F.least("n", "m") >= per_mille * F.greatest("n", "m"))
+              .select(F.col("doc_id").alias("a"), "b"))
+    compared = save(_compare(save(to_pivot.union(in_few).distinct(), "pairs"), docs, size, per_mille), "compared")
+    edges = compared.where("linked").select("a", "b")
+    labels = save(components(edges), "labels")
+
+    # What is still open: regions of several components, joined ring by ring round their pivot.
+    rest = (regions.where(large & (F.col("doc_id") != F.col("pivot"))).select("region", "pivot", "doc_id")
+            .join(small(labels), F.col("doc_id") == F.col("node"), "left")
+            .withColumn("component", F.coalesce("component", "doc_id")))
+    apart = rest.groupBy("region").agg(F.min("component").alias("c0"), F.max("component").alias("c1")).where("c0 < c1")
+    rest = rest.join(apart, "region", "left_semi").select("pivot", "doc_id", "component").distinct()
+    reach = max(1 - per_mille / 1000, 1e-9)
+    distances = compared.select(F.col("a").alias("pivot"), F.col("b").alias("doc_id"), "distance")
+    rest = save(rest.join(small(distances), ["pivot", "doc_id"])
+                .withColumn("ring", F.floor(F.col("distance") / reach)).drop("distance"), "open-documents")
+    if not rest.isEmpty():
+        edges = edges.union(save(_join_rings(rest, docs, size, per_mille), "ring-links"))
 
     edges = edges.union(equal.where("a <> b"))
     found = components(edges)
