@@ -1,7 +1,7 @@
 """Personal data in texts: known forms by pattern, others by the labels in front of them.
 
 The known forms are seeds.  The labels they follow (``contact:``,
-``customer no =``) are patterns, and what else these labels introduce may be
+``account =``) are patterns, and what else these labels introduce may be
 personal data too.  Labels and values form a graph: a label is as reliable as
 the values it introduces, a value as likely as its labels, round by round.
 What reliable labels introduce is found even if its form is unknown.
@@ -24,7 +24,7 @@ _IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"(?<![0-9])[0-9](?:[\x20-]?[0-9])++"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9]|)"
-_LABELLED = (r"(?<![A-Za-z])[A-Za-z][A-Za-z_-]{1,30}+(?:\x20[A-Za-z_-]{1,30}+)?\x20{0,2}[:=#]\x20{0,2}[\"']?"
+_LABELLED = (r"(?<![A-Za-z])[A-Za-z][A-Za-z_-]{1,30}+\x20{0,2}[:=#]\x20{0,2}[\"']?"
              r"(?=[^\s\"',;]{0,63}[0-9@])[^\s\"',;]{4,64}")
 _LABEL = r"^([A-Za-z][A-Za-z_\x20-]*[:=#])[\x20\"']*(.*)$"
 

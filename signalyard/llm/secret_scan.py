@@ -36,7 +36,7 @@ def fit_models(samples: DataFrame, sample: int = SAMPLE) -> DataFrame:
 
     ``samples`` has ``text`` and ``random`` (true: a random string, false: an
     ordinary identifier).  At most ``sample`` strings of each kind are
-    counted, chosen by hash.  Unseen pairs count half.
+    counted, chosen by hash.  Each pair counts a tenth more.
     """
     own = None
     for kind in (True, False):
@@ -50,7 +50,7 @@ def fit_models(samples: DataFrame, sample: int = SAMPLE) -> DataFrame:
     counts = pairs.groupBy("pair").agg(F.count_if("random").alias("yes"), F.count_if(~F.col("random")).alias("no"))
     counts = (samples.sparkSession.range(128 * 128).withColumnRenamed("id", "pair").join(counts, "pair", "left")
               .select("pair", F.floor(F.col("pair") / 128).alias("before"),
-                      (F.coalesce("yes", F.lit(0)) + 0.5).alias("yes"), (F.coalesce("no", F.lit(0)) + 0.5).alias("no")))
+                      (F.coalesce("yes", F.lit(0)) + 0.1).alias("yes"), (F.coalesce("no", F.lit(0)) + 0.1).alias("no")))
     totals = counts.groupBy("before").agg(F.sum("yes").alias("all_yes"), F.sum("no").alias("all_no"))
     ratio = F.log(F.col("yes") / F.col("all_yes")) - F.log(F.col("no") / F.col("all_no"))
     return counts.join(totals, "before").agg(
@@ -69,7 +69,7 @@ def randomness(text: Column, ratios: Column) -> Column:
     return F.aggregate(F.split(text, ""), start, add, lambda seen: seen["sum"])
 
 
-def find_secrets(docs: DataFrame, models: DataFrame, least: float = 12.0) -> DataFrame:
+def find_secrets(docs: DataFrame, models: DataFrame, least: float = 10.0) -> DataFrame:
     """``(doc_id, spans)`` for every row: all known forms, and tokens of a ratio of ``least`` or more.
 
     The latter are of kind ``random``, hold 16 characters or more, with digits
