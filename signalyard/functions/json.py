@@ -28,11 +28,21 @@ def parse_once(df: DataFrame, value: str, out: str) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(F.try_parse_json(F.col(value)).alias(out)))))
 
 
-def is_object(value: Column, parsed: Column) -> Column:
-    """True when ``value`` is a valid JSON document whose top level is an
-    object.  JSON allows only space, tab, CR and LF before the brace."""
-    return (parsed.isNotNull()
-            & F.coalesce(value.rlike(r"^[ \t\r\n]*\{"), F.lit(False)))
+# What the JSON standard allows and no more.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def object_as(value: Column, schema: str) -> Column:
+    """``value`` read as an object of ``schema``, null unless it is one valid
+    JSON object.  Read as the one element of an array, it can't be followed
+    by other text."""
+    read = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<{schema}>", STRICT)
+    return F.when(value.rlike(r"^[ \t\r\n]*\{") & (F.size(read) == 1), F.get(read, F.lit(0)))
+
+
+def is_object(value: Column) -> Column:
+    """True when ``value`` is one valid JSON object and nothing else."""
+    return object_as(value, "string").isNotNull()
 
 
 def vtype(v: Column) -> Column:

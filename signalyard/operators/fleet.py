@@ -60,9 +60,9 @@ def cluster_vehicles(positions: DataFrame, zoom: int = 15, bucket_seconds: int =
         F.avg("longitude").alias("longitude"), F.avg("latitude").alias("latitude"),
         F.count(F.lit(1)).cast("int").alias("amount"))
         .filter(F.col("amount") >= min_size))
-    # A cluster id derived from its tile, so reruns give the same id.
-    clusters = clusters.withColumn(
-        "id", F.pmod(F.xxhash64("tile_id"), F.lit(2147483647)).cast("int"))
+    # The tile's number in its zoom level: the same in each run, and no two tiles share one.
+    x, y = (F.split_part("tile_id", F.lit("/"), F.lit(i)).cast("long") for i in (2, 3))
+    clusters = clusters.withColumn("id", (x * 2 ** zoom + y).cast("int"))
     members = (tiled.join(clusters.select("time_stamp", "tile_id", F.col("id").alias("cluster_id")),
                           ["time_stamp", "tile_id"])
                .withColumn("pos_id", F.row_number().over(

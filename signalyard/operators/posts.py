@@ -17,8 +17,8 @@ from signalyard.functions.ranking import ordinal
 
 POST = "_post"
 # The fixed, narrow schema the counting jobs read posts with: only the
-# hashtag entries, with ``text`` kept as a variant so its JSON type is known.
-HASHTAG_SCHEMA = "entities struct<hashtags: array<struct<text: variant>>>"
+# hashtag entries, each as JSON text, so that an odd one doesn't spoil the others.
+HASHTAG_SCHEMA = "struct<entities: struct<hashtags: array<string>>>"
 
 
 def with_parsed(messages: DataFrame) -> DataFrame:
@@ -26,22 +26,27 @@ def with_parsed(messages: DataFrame) -> DataFrame:
     if POST in messages.columns:
         return messages
     parsed = J.parse_once(messages, "value", POST)
-    return parsed.withColumn(POST, F.when(J.is_object(F.col("value"), F.col(POST)),
+    return parsed.withColumn(POST, F.when(J.is_object(F.col("value")),
                                           F.col(POST)))
 
 
 def reject_messages(messages: DataFrame) -> DataFrame:
     """Messages whose value is null, empty, not JSON, or JSON that is not an
     object.  An object that merely lacks hashtags is not a reject."""
-    return (with_parsed(messages).filter(F.col(POST).isNull())
-            .drop(POST))
+    return messages.filter(~J.is_object(F.coalesce("value", F.lit(""))))
 
 
 def _hashtag_text_v(text: Column) -> Column:
     """Text of one hashtag entry (a variant): strings as they are, numbers in
     decimal form; anything else is null."""
     return (F.when(J.is_string(text), F.variant_get(text, "$", "string"))
-            .when(J.is_number(text), F.variant_get(text, "$", "string")))
+            .when(J.is_number(text), _plain(F.variant_get(text, "$", "string"))))
+
+
+def _plain(number: Column) -> Column:
+    """A number without an exponent."""
+    digits = number.try_cast("decimal(38,12)").cast("string")
+    return F.when(number.rlike("[eE]"), F.regexp_replace(digits, r"\.0+$|(?<=\.\d{1,11})0+$", "")).otherwise(number)
 
 
 def extract_hashtags(messages: DataFrame, keep: Sequence[str] = ("msg_id",)
@@ -54,10 +59,10 @@ def extract_hashtags(messages: DataFrame, keep: Sequence[str] = ("msg_id",)
     are read with the narrow ``HASHTAG_SCHEMA``; text that is not a JSON
     document (or is truncated) yields no entries.
     """
-    parsed = messages.select(*keep, F.from_json(F.col("value"), HASHTAG_SCHEMA).alias("_j"))
+    parsed = messages.select(*keep, J.object_as(F.col("value"), HASHTAG_SCHEMA).alias("_j"))
     entries = F.col("_j.entities.hashtags")
     exploded = parsed.select(*keep, F.posexplode(entries).alias("pos", "_e"))
-    text = _hashtag_text_v(F.col("_e.text"))
+    text = _hashtag_text_v(F.try_variant_get(F.try_parse_json("_e"), "$.text", "variant"))
     return (exploded.select(*keep, F.col("pos").cast("int").alias("pos"),
                             text.alias("_t"))
             .filter((F.length("_t") > 0) & F.col("_t").rlike(r"^[\x00-\x7F]+$"))

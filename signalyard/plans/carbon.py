@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.operators import carbon as C
+from signalyard.session import scratch_path
 from signalyard.sources.tables import read_table
 
 TRIM_AS_OF = datetime(2026, 4, 20, tzinfo=timezone.utc)
@@ -23,12 +24,11 @@ def points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def carbon_ingest(spark: SparkSession, root: str, rejects: str | None = None) -> DataFrame:
-    """Valid points, one per path and time.  When ``rejects`` is given, the
-    invalid lines are appended there with their ``received_at``."""
+    """Valid points, one per path and time.  The invalid lines are appended
+    to ``rejects`` (by default a fresh shared folder) with their ``received_at``."""
     parsed = C.parse_lines(lines(spark, root))
-    if rejects:
-        (parsed.filter(~F.col("valid")).select("received_at", "sender", "line")
-         .write.mode("append").parquet(rejects))
+    (parsed.filter(~F.col("valid")).select("received_at", "sender", "line")
+     .write.mode("append").parquet(rejects or scratch_path(spark, "carbon-rejects")))
     return C.latest_points(parsed).select("path", "ts", "value", "received_at")
 
 

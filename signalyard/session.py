@@ -7,6 +7,7 @@ by the operator; the helpers here only read it.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -48,7 +49,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at shared storage")
         # A single-machine session has no shared storage to name; give it a

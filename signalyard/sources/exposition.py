@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SAMPLE = (r'^([a-zA-Z_:][a-zA-Z0-9_:]*)(?:\{((?:[^"}]|"(?:[^"\\]|\\.)*")*)\})?'
+# Possessive groups read a quoted value of any length without a stack.
+QUOTED = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+SAMPLE = (r'^([a-zA-Z_:][a-zA-Z0-9_:]*)(?:\{((?:[^"}]++|"' + QUOTED + r'")*+)\})?'
           r'[ \t]+(\S+)(?:[ \t]+(-?[0-9]+))?[ \t]*\z')
-LABEL = r'([a-zA-Z_][a-zA-Z0-9_]*)="((?:[^"\\]|\\.)*)"'
+LABEL = r'([a-zA-Z_][a-zA-Z0-9_]*)="(' + QUOTED + r')"'
 
 
 def unescape(value: Column) -> Column:

@@ -24,7 +24,7 @@ def ingest_batch(reports: DataFrame, vehicles: str, by_tile: str, zoom: int = 15
     rows = index_by_tile(latest, zoom, bucket_seconds).withColumn("day", F.to_date("time"))
     merged = merge_partitions(rows, vehicles, ["id", "time"], ORDER, "day")
     tiles = merged.filter(F.col("tile_id").isNotNull())
-    (tiles.repartition("day")
+    (tiles.hint("rebalance", "day")
      .sortWithinPartitions("day", "tile_id", "time_id", F.col("time").desc(), "id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(by_tile))
