@@ -3,6 +3,7 @@ clusters, tracks and routes."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -114,3 +115,34 @@ def csv_field(c: Column) -> Column:
 
 def csv_lines(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(F.concat_ws(",", *[csv_field(F.col(c)) for c in columns]).alias("line"))
+
+
+EARTH_RADIUS_M = 6_371_000.0
+
+
+def distance_m(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
+    """Great-circle distance in metres."""
+    half = (F.sin(F.radians(lat2 - lat1) / 2) ** 2
+            + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.sin(F.radians(lon2 - lon1) / 2) ** 2)
+    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
+
+
+def stop_visits(positions: DataFrame, points: DataFrame, within_m: float = 100.0) -> DataFrame:
+    """First and last report of each vehicle run within ``within_m`` of each
+    named stop of its route, per day.
+
+    Reports meet the stops of their route in bands of latitude as high as
+    the distance; a stop is listed in its own and both neighbouring bands."""
+    height = within_m / EARTH_RADIUS_M * 180 / math.pi * 1.001
+    band = F.floor(F.col("latitude") / height)
+    stops = (points.filter(F.col("display_name").isNotNull())
+             .select("route_id", "order_id", F.col("id").alias("stop_id"), "display_name",
+                     F.col("longitude").alias("stop_lon"), F.col("latitude").alias("stop_lat"),
+                     F.explode(F.sequence(band - 1, band + 1)).alias("band")).distinct())
+    near = distance_m(F.col("longitude"), F.col("latitude"), F.col("stop_lon"), F.col("stop_lat")) <= within_m
+    return (positions.filter(F.col("run_id").isNotNull())
+            .select("id", "time", "route_id", "run_id", "longitude", "latitude", band.alias("band"))
+            .join(stops, ["route_id", "band"]).filter(near)
+            .groupBy(F.to_date("time").alias("day"), F.col("id").alias("vehicle"), "run_id", "route_id", "order_id",
+                     "stop_id", "display_name")
+            .agg(F.min("time").alias("arrived_at"), F.max("time").alias("left_at")))

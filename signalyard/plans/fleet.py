@@ -85,6 +85,11 @@ def tile_positions(spark: SparkSession, root: str) -> DataFrame:
         "tile_id", "time_id", "rank", "id", "time")
 
 
+def stop_visits(spark: SparkSession, root: str) -> DataFrame:
+    """When each vehicle run reached and left each named stop of its route."""
+    return V.stop_visits(positions(spark, root), read_table(spark, root, "route_points"))
+
+
 def route_paths(spark: SparkSession, root: str) -> DataFrame:
     return V.route_paths(read_table(spark, root, "route_points"),
                          read_table(spark, root, "route_infos"))
@@ -229,3 +234,17 @@ SELECT id, display_name FROM route_infos WHERE starts_with(display_name, '1')
 EARLIEST_REPORT_SQL = """
 SELECT id, time, received_at FROM vehicle_reports ORDER BY time, id, received_at LIMIT 1
 """
+
+STOP_VISITS_SQL = """
+WITH r AS (SELECT DISTINCT ON (id, time) * FROM vehicle_reports
+           ORDER BY id, time, received_at DESC NULLS LAST, seconds_since_report DESC NULLS LAST),
+s AS (SELECT DISTINCT route_id, order_id, id AS stop_id, display_name, longitude, latitude FROM route_points
+      WHERE display_name IS NOT NULL)
+SELECT CAST(time AS DATE) AS day, r.id AS vehicle, run_id, route_id, order_id, stop_id, display_name,
+       min(time) AS arrived_at, max(time) AS left_at
+FROM r JOIN s USING (route_id)
+WHERE run_id IS NOT NULL
+  AND 2 * 6371000 * asin(sqrt(pow(sin(radians(s.latitude - r.latitude) / 2), 2)
+      + cos(radians(r.latitude)) * cos(radians(s.latitude)) * pow(sin(radians(s.longitude - r.longitude) / 2), 2))) <= 100
+GROUP BY ALL
+"""
