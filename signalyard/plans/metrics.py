@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.functions.labels import label
@@ -189,40 +189,92 @@ def live_workers(spark: SparkSession, root: str, base: DataFrame | None = None)
     return _out(v, "series_key", "t", "value")
 
 
-def service_report(spark: SparkSession, root: str) -> DataFrame:
-    """All ten dashboard measures as one long table:
-    ``measure, t, subject, value, status``.  ``subject`` names the pod,
-    series or request type a row is about (empty for whole-service rows)."""
-    none = F.lit("")
-    nul = F.lit(None).cast("string")
-    # One scan for every measure: the report's metric names reach Parquet as
-    # one IN filter, and the selected samples are kept for the ten branches.
-    base = (samples(spark, root)
-            .filter(F.col("name").isin(READY, CPU, MEMORY, DISK, BYTES_IN, TIMEOUTS, WORKERS))
-            .persist())
-    parts = [
-        availability_status(spark, root, base).select(
-            F.lit("availability").alias("measure"), "t", none.alias("subject"),
-            F.col("ready").cast("double").alias("value"), "status"),
-        running_containers(spark, root, base).select(
-            F.lit("running_containers"), "t", none, F.col("ready").cast("double"), nul),
-        total_memory(spark, root, base).select(F.lit("total_memory"), "t", none, "value", nul),
-        total_cpu(spark, root, base).select(F.lit("total_cpu"), "t", none, "value", nul),
-        cpu_per_pod(spark, root, base).select(F.lit("cpu_per_pod"), "t", "pod_name", "value", nul),
-        pod_gauges(spark, root, base).select(
-            F.when(F.col("name") == MEMORY, F.lit("memory_per_pod"))
-            .otherwise(F.lit("disk_per_pod")), "t", "series_key", "value", nul),
-        topic_bytes_in(spark, root, base).select(
-            F.lit("topic_bytes_in"), "t", "kubernetes_pod_name", "value", nul),
-        request_timeouts(spark, root, base).select(
-            F.lit("request_timeouts"), "t",
-            F.concat_ws("/", "kubernetes_pod_name", "clientrequest"), "value", nul),
-        live_workers(spark, root, base).select(F.lit("live_workers"), "t", "series_key", "value", nul),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p.toDF(*out.columns))
-    return out
+# Containers, namespace and pods of each service with a dashboard.
+SERVICES = {
+    "broker": (["kafka"], "streams", "kafka-main-.*"),
+    "coordination": (["zookeeper"], "streams", "kafka-main-.*"),
+    "database": (["cassandra"], "db", "cass-.*"),
+    "compute": (["spark-master", "worker"], "analytics", ".*-spark-.*"),
+}
+
+
+def _service(container: str, namespace: str, pod: str) -> Column:
+    """The service that a series belongs to by the labels of these names, or null."""
+    return F.coalesce(*(
+        F.when(label(F.col("labels"), container).isin(containers)
+               & (label(F.col("labels"), namespace) == space)
+               & label(F.col("labels"), pod).rlike(rf"\A(?:{pods})\z"), F.lit(name))
+        for name, (containers, space, pods) in SERVICES.items()))
+
+
+def _exported(namespace: str, pods: str, more: Column) -> Column:
+    """Whether a series exported by a service's own pods passes."""
+    return ((label(F.col("labels"), "kubernetes_namespace") == namespace)
+            & label(F.col("labels"), "kubernetes_pod_name").rlike(rf"\A(?:{pods})\z") & more)
+
+
+def service_dashboards(spark: SparkSession, root: str) -> DataFrame:
+    """Every measure of every service at each step: ``service, measure,
+    series, t, value``.
+
+    All gauges are read on the grid at once.  Each series is given its
+    service and the measures it adds to, and one aggregate makes the values."""
+    labels = F.col("labels")
+    own = _service("container_name", "namespace", "pod_name")
+    ready = _service("container", "namespace", "pod")
+    service = (
+        F.when(F.col("name") == READY, F.when(label(labels, "container") != "worker", ready))
+        .when(F.col("name").isin(MEMORY, DISK, CPU), own)
+        .when((F.col("name") == BYTES_IN)
+              & _exported("streams", SERVICES["broker"][2], label(labels, "topic") != ""), F.lit("broker"))
+        .when((F.col("name") == TIMEOUTS) & (label(labels, "kubernetes_namespace") == "db")
+              & (label(labels, "app") == "cassandra"), F.lit("database"))
+        .when((F.col("name") == WORKERS)
+              & _exported("analytics", SERVICES["compute"][2], label(labels, "release") == "spark"), F.lit("compute")))
+    names = [READY, CPU, MEMORY, DISK, BYTES_IN, TIMEOUTS, WORKERS]
+    picked = S.select_series(samples(spark, root), names).withColumn("service", service).filter("service is not null")
+    gauges = S.sample_at(picked.drop("service"), GRID, LOOKBACK).withColumn("service", service)
+
+    none, pod = F.lit(""), label(labels, "kubernetes_pod_name")
+    up = (F.col("name") == READY) & (F.col("value") == 1)
+    adds = [
+        (up, "ready", none), (up & (label(labels, "release") != "prom"), "running", none),
+        (F.col("name") == MEMORY, "memory_total", none), (F.col("name") == MEMORY, "memory", F.col("series_key")),
+        (F.col("name") == DISK, "disk", F.col("series_key")), (F.col("name") == BYTES_IN, "topic_bytes", pod),
+        (F.col("name") == TIMEOUTS, "timeouts", F.concat_ws(" ", label(labels, "clientrequest"), pod)),
+        (F.col("name") == WORKERS, "workers", F.col("series_key"))]
+    measures = F.filter(F.array(*(
+        F.when(test, F.struct(F.lit(measure).alias("measure"), series.alias("series")))
+        for test, measure, series in adds)), lambda x: x.isNotNull())
+    values = gauges.select("service", F.explode(measures).alias("m"), "t", "value").select("service", "m.*", "t", "value")
+    # A step without any ready container counts 0.
+    never = GRID.frame(spark).select(
+        F.explode(F.array(*map(F.lit, SERVICES))).alias("service"), F.lit("ready").alias("measure"),
+        none.alias("series"), "t", F.lit(0.0).alias("value"))
+    value = F.when(F.col("measure") == "timeouts", F.avg("value")).otherwise(F.sum("value"))
+    values = values.unionByName(never).groupBy("service", "measure", "series", "t").agg(value.alias("value"))
+
+    # CPU per container; a pod with both compute containers shows its master's.
+    each = ["service", label(labels, "container_name").alias("container"), label(labels, "pod_name").alias("series"), "t"]
+    rates = (S.counter_rate(picked.filter(F.col("name") == CPU).drop("service"), GRID, RATE_WINDOW)
+             .withColumn("service", own).groupBy(*each).agg(F.sum("rate").alias("r")))
+    present = gauges.filter(F.col("name") == CPU).groupBy(*each).agg(F.count(F.lit(1)).alias("c"))
+    cpu = (rates.join(present, ["service", "container", "series", "t"])
+           .withColumn("value", F.col("r") / (F.lit(CPU_DIVISOR) * F.col("c")) * 100)
+           .groupBy("service", "series", "t").agg(F.min_by("value", "container").alias("value"))
+           .select("service", F.explode(F.array(F.struct(F.lit("cpu").alias("measure"), "series"),
+                                                F.struct(F.lit("cpu_total").alias("measure"), none.alias("series"))))
+                   .alias("m"), "t", "value")
+           .groupBy("service", "m.measure", "m.series", "t").agg(F.sum("value").alias("value")))
+    return values.unionByName(cpu)
+
+
+def service_report(spark: SparkSession, root: str, service: str = "broker") -> DataFrame:
+    """The dashboard of one service as ``measure, series, t, value, status``;
+    ``status`` says whether any container was ready."""
+    report = service_dashboards(spark, root).filter(F.col("service") == service)
+    status = F.when(F.col("measure") == "ready", F.when(F.col("value") > 0, "UP").otherwise("DOWN"))
+    return report.select("measure", "series", "t", "value", status.alias("status"))
 
 
 # ----------------------------------------------------------- DuckDB oracles
@@ -314,3 +366,13 @@ FROM {_vector_sql([BYTES_IN], _lbl('topic') + " <> '' AND " + _lbl('kubernetes_n
 REQUEST_TIMEOUTS_SQL = f"""SELECT {_lbl('kubernetes_pod_name')} AS kubernetes_pod_name, {_lbl('clientrequest')} AS clientrequest, t, avg(value) AS value
 FROM {_vector_sql([TIMEOUTS], _lbl('kubernetes_namespace') + " = 'db' AND " + _lbl('app') + " = 'cassandra'")} GROUP BY ALL"""
 LIVE_WORKERS_SQL = f"""SELECT series_key, t, value FROM {_vector_sql([WORKERS], _lbl('release') + " = 'spark' AND " + _lbl('kubernetes_namespace') + " = 'analytics' AND regexp_full_match(" + _lbl('kubernetes_pod_name') + ", '.*-spark-.*')")}"""
+# The broker's rows of the dashboards, from the statements of its measures.
+BROKER_DASHBOARD_SQL = f"""
+SELECT 'ready' AS measure, '' AS series, t, ready::DOUBLE AS value FROM ({AVAILABILITY_STATUS_SQL})
+UNION ALL SELECT 'running', '', t, ready::DOUBLE FROM ({RUNNING_CONTAINERS_SQL})
+UNION ALL SELECT 'memory_total', '', t, value FROM ({TOTAL_MEMORY_SQL})
+UNION ALL SELECT 'cpu_total', '', t, value FROM ({TOTAL_CPU_SQL})
+UNION ALL SELECT 'cpu', pod_name, t, value FROM ({CPU_PER_POD_SQL})
+UNION ALL SELECT CASE name WHEN '{MEMORY}' THEN 'memory' ELSE 'disk' END, series_key, t, value FROM ({POD_GAUGES_SQL})
+UNION ALL SELECT 'topic_bytes', kubernetes_pod_name, t, value FROM ({TOPIC_BYTES_IN_SQL})
+"""
