@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.time import floor_time
 from signalyard.operators import posts as P
-from signalyard.operators.heavy_hitters import frequent_items
 from signalyard.sources.tables import read_table
 
 # Capture-job settings: the two location boxes (west, south, east, north)
@@ -99,11 +98,11 @@ def post_selection(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hashtag_top_approx(spark: SparkSession, root: str, n: int = 25,
-                       counters: int = 2000) -> DataFrame:
-    """Top ``n`` from mergeable Misra-Gries summaries: each estimate is at
-    most ``N / (counters + 1)`` below the true count."""
-    estimates = frequent_items(hashtag_extract(spark, root), "hashtag", counters)
-    return P.top_hashtags(estimates, n)
+                       tracked: int = 10_000) -> DataFrame:
+    """Top ``n`` from one sketch of ``tracked`` tags, whatever their number:
+    an estimate is off by at most about ``4 / tracked`` of all hashtags."""
+    top = hashtag_extract(spark, root).agg(F.expr(f"approx_top_k(hashtag, {n}, {tracked})").alias("top"))
+    return P.top_hashtags(top.select(F.inline("top").alias("hashtag", "count")), n)
 
 
 # DuckDB statement of the exact hashtag count, over a view post_messages.
@@ -206,17 +205,32 @@ def hashtag_popularity(spark: SparkSession, root: str, dirs: dict | None = None)
     return publish_ranking(table.read(), d["document"])
 
 
-def post_archive(spark: SparkSession, root: str, dirs: dict | None = None) -> DataFrame:
-    """Whole capture job with the deployed settings (no accounts or phrases,
-    two location boxes, English): archives and publishes the kept posts and
-    returns them as ``msg_id, value``."""
+def _capture(spark: SparkSession, root: str, d: dict) -> None:
     from signalyard.streaming.hashtags import run_capture
     from signalyard.streaming.sources import read_table_stream
-    d = dirs or _job_dirs(spark, "post-capture")
-    run_capture(read_table_stream(spark, root, "post_messages"), d["archive"], d["topic"],
+    run_capture(read_table_stream(spark, root, "post_messages"), d["topic"], d["archive"],
                 d["checkpoint"], locations=LOCATION_BOXES, languages=LANGUAGES)
-    return P.select_posts(messages(spark, root), locations=LOCATION_BOXES,
-                          languages=LANGUAGES).select("msg_id", "value")
+
+
+def post_archive(spark: SparkSession, root: str, dirs: dict | None = None) -> DataFrame:
+    """Whole capture job with the deployed settings (no accounts or phrases,
+    two location boxes, English): publishes and archives the kept posts and
+    returns the topic's messages as ``msg_id, value``."""
+    from signalyard.sources.topics import read_topic
+    d = dirs or _job_dirs(spark, "post-capture")
+    _capture(spark, root, d)
+    return read_topic(spark, None, d["topic"], stream=False)
+
+
+def captured_hashtag_ranking(spark: SparkSession, root: str, dirs: dict | None = None) -> DataFrame:
+    """The post jobs in a row: captured posts go to a topic, hashtags are
+    counted from that topic, and the top 25 are published."""
+    from signalyard.sources.topics import read_topic
+    from signalyard.streaming.hashtags import publish_ranking, run_totals_table
+    d = dirs or _job_dirs(spark, "captured-ranking")
+    _capture(spark, root, d)
+    table = run_totals_table(read_topic(spark, None, d["topic"]), d["state"], f"{d['checkpoint']}/totals")
+    return publish_ranking(table.read(), d["document"])
 
 
 HASHTAG_TOTALS_TABLE_SQL = HASHTAG_COUNTS_SQL
@@ -288,3 +302,5 @@ WITH t AS (SELECT * FROM ({HASHTAG_TOP25_SQL}) WHERE rank <= 20)
 SELECT rank, hashtag AS text, count AS weight,
   (count - min(count) OVER ()) / max(count) OVER () * 60 + 15 AS size FROM t
 """
+
+CAPTURED_HASHTAG_RANKING_SQL = HASHTAG_POPULARITY_SQL.replace("FROM post_messages", f"FROM ({POST_ARCHIVE_SQL})")

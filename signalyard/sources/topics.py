@@ -1,34 +1,30 @@
 """Message topics: unkeyed JSON values.
 
-With a Kafka connector on the classpath the topic is read and written with
-``format("kafka")``; without one, a folder of JSON-lines files stands in
-for the topic, so the same jobs run offline.
+With a Kafka connector on the classpath a topic is read and written with
+``format("kafka")``.  Without brokers, ``topic`` names a folder of Parquet
+files that stands in for it; messages keep their text exactly.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+MESSAGE = "msg_id bigint, value string"
 
-def read_topic(spark: SparkSession, brokers: str | None, topic: str,
-               folder: str | None = None, stream: bool = True) -> DataFrame:
-    """``value STRING`` messages of a topic; the message key is dropped.
-    ``folder`` names the offline stand-in (files of one message per line)."""
+
+def read_topic(spark: SparkSession, brokers: str | None, topic: str, stream: bool = True) -> DataFrame:
+    """The messages of a topic as ``value``; a folder also has their ``msg_id``."""
     reader = spark.readStream if stream else spark.read
     if brokers:
-        raw = (reader.format("kafka").option("kafka.bootstrap.servers", brokers)
-               .option("subscribe", topic).load())
-        return raw.select(F.col("value").cast("string").alias("value"))
-    return reader.format("text").load(folder or topic)
+        return (reader.format("kafka").option("kafka.bootstrap.servers", brokers).option("subscribe", topic)
+                .option("startingOffsets", "earliest").load().selectExpr("cast(value as string) as value"))
+    return reader.schema(MESSAGE).parquet(topic)
 
 
-def write_topic(df: DataFrame, brokers: str | None, topic: str,
-                folder: str | None = None) -> None:
-    """Publishes every row as one unkeyed JSON message."""
-    messages = df.select(F.to_json(F.struct("*")).alias("value"))
+def write_topic(messages: DataFrame, brokers: str | None, topic: str) -> DataStreamWriter:
+    """The writer that publishes a stream of ``msg_id, value``; start it with a checkpoint."""
     if brokers:
-        (messages.write.format("kafka").option("kafka.bootstrap.servers", brokers)
-         .option("topic", topic).save())
-    else:
-        messages.write.mode("append").text(folder or topic)
+        return (messages.select("value").writeStream.format("kafka")
+                .option("kafka.bootstrap.servers", brokers).option("topic", topic))
+    return messages.writeStream.format("parquet").option("path", topic)

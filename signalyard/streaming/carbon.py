@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from signalyard.operators.carbon import parse_lines, request_sums
 from signalyard.sinks.changelog import ChangeLogTable
-from signalyard.streaming.sources import run_available
+from signalyard.streaming.sources import run_stream
 
 SCHEMA = "env string, bucket_start timestamp, value double, lines bigint"
 
 
 def run_request_sums(stream: DataFrame, table_path: str, checkpoint: str,
-                     bucket_seconds: int = 10, compact_every: int = 100) -> ChangeLogTable:
+                     bucket_seconds: int = 10, compact_every: int = 100,
+                     every: str | None = None) -> ChangeLogTable:
     spark = stream.sparkSession
     table = ChangeLogTable(spark, table_path, SCHEMA, ["env", "bucket_start"], mode="sum")
     table.ensure()
@@ -28,7 +29,7 @@ def run_request_sums(stream: DataFrame, table_path: str, checkpoint: str,
         table.merge(batch_id, sums.select("env", "bucket_start", "value", "lines"))
         if compact_every and batch_id % compact_every == compact_every - 1:
             table.compact()
-    run_available(stream.writeStream.foreachBatch(each), checkpoint)
+    run_stream(stream.writeStream.foreachBatch(each), checkpoint, every)
     table.compact()
     return table
 

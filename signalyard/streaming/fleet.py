@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from signalyard.operators.fleet import REPORT_COLUMNS, index_by_tile, latest_by_key
 from signalyard.sinks.partitioned import merge_partitions
-from signalyard.streaming.sources import run_available
+from signalyard.streaming.sources import run_stream
 
 ORDER = ["received_at", "seconds_since_report"]
 
@@ -31,7 +31,7 @@ def ingest_batch(reports: DataFrame, vehicles: str, by_tile: str, zoom: int = 15
 
 
 def run_ingest(stream: DataFrame, vehicles: str, by_tile: str, checkpoint: str,
-               zoom: int = 15, bucket_seconds: int = 60) -> None:
+               zoom: int = 15, bucket_seconds: int = 60, every: str | None = None) -> None:
     def each(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(batch, vehicles, by_tile, zoom, bucket_seconds)
-    run_available(stream.writeStream.foreachBatch(each), checkpoint)
+    run_stream(stream.writeStream.foreachBatch(each), checkpoint, every)

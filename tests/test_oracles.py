@@ -12,7 +12,7 @@ ORACLES = [
     (posts, ["hashtag_counts", "hashtag_top25", "hashtag_min_count", "hashtag_totals_table",
              "post_archive", "hashtag_weights", "post_rejects", "posts_by_author",
              "posts_by_phrase", "posts_by_location", "post_selection", "hashtag_batch_files",
-             "hashtag_popularity"]),
+             "hashtag_popularity", "captured_hashtag_ranking"]),
     (metrics, ["series_select", "series_sample_at", "counter_rate", "series_aggregate",
                "series_combine", "series_or", "series_or_default", "label_values",
                "series_summary", "series_filter_value", "status_map", "availability_status",
@@ -22,8 +22,8 @@ ORACLES = [
             "log_search", "log_time_slices", "log_index_partitions", "log_index_expiry"]),
     (fleet, ["vehicle_latest", "vehicle_tile_index", "vehicle_clusters", "vehicle_track",
              "tile_positions", "route_paths", "stop_routes", "route_export_csv",
-             "route_prefix_lookup", "earliest_report", "vehicle_ingest"]),
-    (traces, ["service_links"]),
+             "route_prefix_lookup", "earliest_report", "vehicle_ingest", "stop_visits"]),
+    (traces, ["service_links", "operation_latency"]),
     (carbon, ["carbon_ingest", "carbon_policy", "carbon_downsample", "carbon_trim_retention",
               "request_stream_sums", "carbon_rejects"]),
     (autoscale, ["workload_policies", "autoscale_decisions", "autoscale_replay"]),
@@ -39,3 +39,10 @@ def test_query_matches_oracle(spark, tables, module, query):
     want = con.execute(getattr(module, query.upper() + "_SQL")).fetchall()
     problem = diff(got, want)
     assert problem is None, problem
+
+
+def test_broker_dashboard_matches_its_measures(spark, tables):
+    root, con = tables
+    got = metrics.service_report(spark, root, "broker").select("measure", "series", "t", "value").collect()
+    problem = diff(got, con.execute(metrics.BROKER_DASHBOARD_SQL).fetchall())
+    assert problem is None, problem

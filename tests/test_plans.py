@@ -31,7 +31,7 @@ LAZY = {
 }
 CASES = [(m, q) for m, qs in LAZY.items() for q in qs]
 # Steps that fold a sequence or keep a sketch in pandas, by design.
-PANDAS_ALLOWED = {"hashtag_top_approx", "alert_throttle"}
+PANDAS_ALLOWED = {"alert_throttle"}
 PYTHON_NODES = ["BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonUDF", "MapInArrow"]
 
