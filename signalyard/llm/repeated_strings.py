@@ -8,7 +8,8 @@ anchor form a run, about one for a quarter of ``length`` bytes of text.
 Runs meet by the hash of their anchor.  A run whose whole stretch of text
 occurs again is repeated throughout.  Where the same anchor stands in
 different stretches (at the border of a shared passage, beside an edit), one
-text of each kind is compared start by start.  The work thus follows the
+text of each kind is compared start by start: in one task where these are few,
+else by counting the hashes of all their strings.  The work thus follows the
 length of the corpus, however many copies a passage has.
 """
 
@@ -26,8 +27,8 @@ from signalyard.llm.tables import BROADCAST_ROWS, save, small, text_blocks
 from signalyard.sources.tables import read_table
 
 _VALUES = np.random.Generator(np.random.PCG64(771)).integers(1, 2**64, (2, 256), np.uint64)
-# Stretches of text around one anchor that a task compares at a time.
-GROUP = 20_000
+# Stretches of text around one anchor that a task compares by itself.
+GROUP = 1_000
 _PIECE = 1 << 21
 
 
@@ -100,7 +101,7 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
 
 def _stretches(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     """The text of each of ``runs`` (columns as given, and ``text`` in bytes)."""
-    fields = ["first", "more", "seed", "parts", "single"]
+    fields = ["first", "more", "seed", "single"]
     per_doc = runs.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("runs"))
     ids = small(runs.select("doc_id").distinct())
     texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").join(per_doc, "doc_id")
@@ -115,39 +116,66 @@ def _stretches(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
                 at = offsets[row] + first
                 text = data.tobytes()
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row + start)), *(flat.field(i) for i in range(5)),
+                    [batch.column(0).take(pa.array(row + start)), *(flat.field(i) for i in range(4)),
                      pa.array([text[a:b] for a, b in zip(at.tolist(), (at + more + length).tolist())], pa.binary())],
                     ["doc_id", *fields, "text"])
 
-    return texts.mapInArrow(
-        cut, "doc_id long, first long, more int, seed long, parts int, single boolean, text binary")
+    return texts.mapInArrow(cut, "doc_id long, first long, more int, seed long, single boolean, text binary")
+
+
+def _strings(texts: list[bytes], more: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Text, place in it and two hashes of every string that starts in ``texts``."""
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    counts = more.astype(np.int64) + 1
+    bases = np.concatenate([[0], np.cumsum(counts + length - 1)[:-1]])
+    step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    starts = np.repeat(bases, counts) + step
+    one, two = (np.zeros(len(starts), np.uint64) for _ in range(2))
+    # Hashes are taken stretch by stretch in pieces, to keep the tables of powers small.
+    for a in range(0, len(texts), 1000):
+        lo, hi = bases[a], bases[a + 1000] if a + 1000 < len(texts) else len(data)
+        own = slice(*np.searchsorted(starts, [lo, hi]))
+        for which, out in ((0, one), (1, two)):
+            out[own] = _hashes(_prefix_sums(data[lo:hi], which), starts[own] - lo, starts[own] - lo + length)
+    return np.repeat(np.arange(len(texts)), counts), step, one, two
+
+
+def _count_strings(stretches: DataFrame, length: int) -> DataFrame:
+    """As :func:`_compare`, for anchors of any number of stretches: no task needs all of one anchor's."""
+    def list_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a in range(0, len(batch), 1000):
+                part = batch.slice(a, 1000)
+                owner, step, one, two = _strings(part.column(5).to_pylist(), part.column(2).to_numpy(), length)
+                rows = pa.array(owner)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(rows), pa.array(part.column(1).to_numpy()[owner] + step),
+                     part.column(4).take(rows), pa.array(one.view(np.int64)), pa.array(two.view(np.int64))],
+                    ["doc_id", "first", "single", "one", "two"])
+
+    strings = save(stretches.mapInArrow(
+        list_strings, "doc_id long, first long, single boolean, one long, two long"), "strings")
+    keys = ["one", "two"]
+    repeated = save(strings.groupBy(keys).count().where("count > 1"), "repeated-strings")
+    # The few strings of very many copies are looked up where the copies are, not brought together.
+    often = small(repeated.where(F.col("count") > GROUP).select(keys))
+    rest = small(repeated.where(F.col("count") <= GROUP).select(keys))
+    own = strings.where("single")
+    found = own.join(often, keys, "left_semi").union(
+        own.join(often, keys, "left_anti").join(rest, keys, "left_semi"))
+    return found.select("doc_id", "first", F.lit(0).alias("more"))
 
 
 def _compare(stretches: DataFrame, length: int) -> DataFrame:
     """``(doc_id, first, more)``: starts whose string occurs in another stretch with the same anchor."""
-    def repeated(group: list[tuple], part: int, parts: int) -> Iterator[tuple]:
-        data = np.frombuffer(b"".join(x[3] for x in group), np.uint8)
-        counts = np.array([x[2] + 1 for x in group])
-        bases = np.concatenate([[0], np.cumsum(counts + length - 1)[:-1]])
-        step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        starts = np.repeat(bases, counts) + step
-        keys = np.zeros(len(starts), np.uint64)
-        other = np.zeros(len(starts), np.uint64)
-        # Hashes are taken stretch by stretch in pieces, to keep the tables of powers small.
-        for a in range(0, len(group), 1000):
-            lo, hi = bases[a], bases[a + 1000] if a + 1000 < len(group) else len(data)
-            own = (starts >= lo) & (starts < hi)
-            for which, out in ((0, keys), (1, other)):
-                sums = _prefix_sums(data[lo:hi], which)
-                out[own] = _hashes(sums, starts[own] - lo, starts[own] - lo + length)
+    def repeated(group: list[tuple]) -> Iterator[tuple]:
+        owner, step, keys, other = _strings([x[3] for x in group], np.array([x[2] for x in group]), length)
         keys ^= other * np.uint64(0x9E3779B97F4A7C15)
-        keep = np.flatnonzero(keys % np.uint64(parts) == part) if parts > 1 else np.arange(len(keys))
-        order = keep[np.argsort(keys[keep], kind="stable")]
+        order = np.argsort(keys, kind="stable")
         same = keys[order[1:]] == keys[order[:-1]]
         hit = np.zeros(len(keys), bool)
         hit[order[1:][same]] = True
         hit[order[:-1][same]] = True
-        owner = np.repeat(np.arange(len(group)), counts)
         single = np.array([x[4] for x in group])
         hit &= single[owner]
         on = np.flatnonzero(hit)
@@ -166,22 +194,21 @@ def _compare(stretches: DataFrame, length: int) -> DataFrame:
 
         key, group, out = None, [], []
         for batch in batches:
-            columns = [batch.column(i).to_pylist() for i in range(8)]
-            for doc, first, more, seed, parts, single, text, part in zip(*columns):
-                if key != (seed, part, parts):
+            columns = [batch.column(i).to_pylist() for i in range(6)]
+            for doc, first, more, seed, single, text in zip(*columns):
+                if key != seed:
                     if len(group) > 1:
-                        out.extend(repeated(group, key[1], key[2]))
-                    key, group = (seed, part, parts), []
+                        out.extend(repeated(group))
+                    key, group = seed, []
                 group.append((doc, first, more, text, single))
             if out:
                 yield emit(out)
                 out = []
         if len(group) > 1:
-            out.extend(repeated(group, key[1], key[2]))
+            out.extend(repeated(group))
         yield emit(out)
 
-    dealt = stretches.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return (dealt.repartition("seed", "part").sortWithinPartitions("seed", "part")
+    return (stretches.repartition("seed").sortWithinPartitions("seed")
             .mapInArrow(compare, "doc_id long, first long, more int"))
 
 
@@ -199,11 +226,15 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     kinds = save(runs.groupBy("seed", "one", "two").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "first", "more")).alias("at")), "stretches")
     mixed = (kinds.groupBy("seed").agg(F.count("*").alias("kinds")).where("kinds > 1")
-             .select("seed", F.ceil(F.col("kinds") / GROUP).cast("int").alias("parts")))
+             .select("seed", (F.col("kinds") > GROUP).alias("many")))
     whole = runs.join(kinds.where("copies > 1").select("seed", "one", "two"), ["seed", "one", "two"], "left_semi")
-    to_compare = kinds.join(mixed, "seed").select("at.*", "seed", "parts", (F.col("copies") == 1).alias("single"))
+    to_compare = save(kinds.join(mixed, "seed").select(
+        "at.*", "seed", "many", (F.col("copies") == 1).alias("single")), "mixed")
     found = whole.select("doc_id", "first", "more").union(
-        _compare(_stretches(docs, save(to_compare, "mixed"), length), length))
+        _compare(_stretches(docs, to_compare.where("not many"), length), length))
+    many = to_compare.where("many")
+    if not many.isEmpty():
+        found = found.union(_count_strings(_stretches(docs, many, length), length))
     starts = F.array_sort(F.collect_list(F.struct("first", "more")))
 
     # Neighbouring and overlapping runs of starts join into spans.
