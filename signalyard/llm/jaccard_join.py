@@ -15,6 +15,9 @@ texts, and most regions then hold one component.  The others are parted into
 rings by the distance from the pivot, as wide as a link is long: a document is
 replicated to the neighbouring rings only.  A ring is joined in blocks that
 yield links between components, never all pairs.
+
+All links of a document lie in its component.  They are counted there, block
+against block, and only the counts leave a task.
 """
 
 from __future__ import annotations
@@ -38,7 +41,7 @@ RANKED_SHINGLES = 3_000_000
 SMALL_REGION = 40
 # Documents compared with one pivot by one task.
 BLOCK = 2_000
-# Documents of a ring that a task holds at a time.
+# Documents of a ring or a component that a task holds at a time.
 HELD = 500
 
 
@@ -204,10 +207,7 @@ def _join_rings(members: DataFrame, docs: DataFrame, size: int, per_mille: int)
                         sets.append(own)
                         continue
                     if index is None:
-                        lengths = np.array([len(x) for x in sets])
-                        tokens = np.concatenate(sets)
-                        order = np.argsort(tokens, kind="stable")
-                        index = tokens[order], np.repeat(np.arange(len(sets)), lengths)[order], lengths, np.array(ids)
+                        index = *_index(sets), np.array(ids)
                     links += _linked(doc, component, own, *index, per_mille)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
@@ -217,39 +217,99 @@ def _join_rings(members: DataFrame, docs: DataFrame, size: int, per_mille: int)
             .mapInArrow(join, "a long, b long"))
 
 
-def _linked(doc: int, component: int, own: np.ndarray, tokens: np.ndarray, owners: np.ndarray, lengths: np.ndarray,
-            ids: np.ndarray, per_mille: int) -> list[tuple[int, int]]:
-    """One link of ``doc`` with each other component of a block, read from the block's index of shingles."""
+def _near(own: np.ndarray, tokens: np.ndarray, owners: np.ndarray, lengths: np.ndarray, per_mille: int) -> np.ndarray:
+    """Which documents of a block are linked with the set ``own``, read from the block's index of shingles."""
     shared = np.zeros(len(lengths), np.int64)
     for a in range(0, len(own), 1000):
         low, high = (np.searchsorted(tokens, own[a:a + 1000], side) for side in ("left", "right"))
         counts = high - low
         at = np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)
         shared += np.bincount(owners[at], minlength=len(lengths))
-    near = (1000 * shared >= per_mille * (len(own) + lengths - shared)) & (ids[:, 1] != component)
+    return 1000 * shared >= per_mille * (len(own) + lengths - shared)
+
+
+def _linked(doc: int, component: int, own: np.ndarray, tokens: np.ndarray, owners: np.ndarray, lengths: np.ndarray,
+            ids: np.ndarray, per_mille: int) -> list[tuple[int, int]]:
+    """One link of ``doc`` with each other component of a block."""
+    near = _near(own, tokens, owners, lengths, per_mille) & (ids[:, 1] != component)
     _, first = np.unique(ids[near, 1], return_index=True)
     return [(doc, int(x)) for x in ids[near, 0][first]]
 
 
-def link_documents(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``links`` and ``component_id``.
+def _index(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All shingles of a block in order, whose they are, and the sizes of the sets."""
+    lengths = np.array([len(x) for x in sets])
+    tokens = np.concatenate(sets)
+    order = np.argsort(tokens, kind="stable")
+    return tokens[order], np.repeat(np.arange(len(sets)), lengths)[order], lengths
 
-    ``docs`` has ``doc_id`` and ``text``; other columns are not read.  Two
-    documents are linked when the Jaccard similarity of their sets of
-    ``size``-word shingles is ``similarity`` (in thousandths) or more.  The
-    component is the smallest ``doc_id`` reachable by links.  ``links``
-    counts the pivots and equal texts that a document was found linked with,
-    not all its pairs.  Null and empty texts have no shingles and no links.
-    Rows that repeat a ``doc_id`` are one document with several texts: a link
-    of any of them counts.  A row with a null ``doc_id`` is linked with nothing.
+
+def _count_links(members: DataFrame, docs: DataFrame, size: int, per_mille: int) -> DataFrame:
+    """``(point, links)``: the number of documents with another set that each of ``members`` is linked with.
+
+    ``members`` has ``component``, ``doc_id`` and ``weight``, the number of
+    documents that it stands for.  The documents of a block are held and
+    compared with each other; those of later blocks of the component pass by.
     """
+    blocks = members.groupBy("component").agg(F.ceil(F.count("*") / HELD).cast("int").alias("blocks"))
+    dealt = (members.join(small(blocks), "component")
+             .withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+             .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("own"))))
+             .select("component", "block", (F.col("block") < F.col("own")).alias("passing"), "doc_id", "weight"))
+    dealt = save(dealt, "dealt-members")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, ids, weights, sets, index, links = None, [], [], [], None, 0
+
+        def close() -> tuple[list[int], np.ndarray]:
+            """The links of the held documents, with each other too."""
+            own = index or _index(sets)
+            among = [int(np.array(weights)[_near(x, *own, per_mille) & (np.array(ids) != i)].sum())
+                     for i, x in zip(ids, sets)]
+            return ids, links + np.array(among)
+
+        def rows(found: list[int], n: np.ndarray | list[int]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(n, pa.int64())], ["point", "links"])
+
+        for batch in batches:
+            passed, numbers = [], []
+            columns = list(zip(*(batch.column(i).to_pylist() for i in range(5))))
+            for first, data, offsets in text_blocks(batch.column(5)):
+                for (*now, passes, doc, weight), own in zip(columns[first:], shingle_sets(data, offsets, size)):
+                    if key != now:
+                        if sets:
+                            yield rows(*close())
+                        key, ids, weights, sets, index, links = now, [], [], [], None, 0
+                    if not passes:
+                        ids.append(doc)
+                        weights.append(weight)
+                        sets.append(own)
+                    elif sets:
+                        if index is None:
+                            index = _index(sets)
+                        near = _near(own, *index, per_mille) & (np.array(ids) != doc)
+                        links = links + near * weight
+                        passed.append(doc)
+                        numbers.append(int(np.array(weights)[near].sum()))
+            yield rows(passed, numbers)
+        if sets:
+            yield rows(*close())
+
+    keys = ["component", "block", "passing"]
+    return (docs.select("doc_id", "text").join(small(dealt), "doc_id").select(*keys, "doc_id", "weight", "text")
+            .repartition("component", "block").sortWithinPartitions(*keys)
+            .mapInArrow(count, "point long, links long").groupBy("point").agg(F.sum("links").alias("links")))
+
+
+def _components(docs: DataFrame, size: int, similarity: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Sketches of all rows, sets that several documents have, and ``(node, component)`` of linked documents."""
     spark = docs.sparkSession
     per_mille = round(similarity * 1000)
-    reach = max(1 - per_mille / 1000, 1e-9)
     sketches = save(_sketches(docs, size, per_mille), "sketches")
     # Documents with the same set are one point: the smallest id stands for them.
     known = sketches.where("doc_id is not null and digest is not null")
-    copies = (known.groupBy("digest").agg(F.min("doc_id").alias("head"), F.count("*").alias("copies"))
+    copies = (known.groupBy("digest").agg(F.min("doc_id").alias("head"), F.count("*").alias("copies"),
+                                            F.count_distinct("doc_id").alias("weight"))
               .where("copies > 1"))
     copies = small(save(copies, "copies"))
     equal = known.select("doc_id", "digest").join(copies, "digest").select(
@@ -290,12 +350,36 @@ def link_documents(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> D
         edges = edges.union(save(_join_rings(rest, docs, size, per_mille), "ring-links"))
 
     edges = edges.union(equal.where("a <> b"))
-    found = components(edges)
-    degree = (edges.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links")))
-    found = found.join(degree, "node")
-    return (sketches.select("doc_id", F.col("n").alias("n_shingles"))
-            .join(small(found), F.col("doc_id") == F.col("node"), "left")
-            .select("doc_id", "n_shingles", F.coalesce("links", F.lit(0)).alias("links"),
+    return sketches, copies, save(components(edges), "components")
+
+
+def link_documents(docs: DataFrame, size: int = 5, similarity: float = 0.8) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``links`` and ``component_id``.
+
+    ``docs`` has ``doc_id`` and ``text``; other columns are not read.  Two
+    documents are linked when the Jaccard similarity of their sets of
+    ``size``-word shingles is ``similarity`` (in thousandths) or more.  The
+    component is the smallest ``doc_id`` reachable by links, and ``links`` the
+    number of documents linked with this one.  Null and empty texts have no
+    shingles and no links.  Rows that repeat a ``doc_id`` are one document with
+    several texts: a link of any of them counts, once for each text.  A row
+    with a null ``doc_id`` is linked with nothing.
+    """
+    sketches, copies, found = _components(docs, size, similarity)
+    # Documents with the same set are linked with each other, and with the same others.
+    heads = copies.select("digest", "head", "weight")
+    same = heads.groupBy("head").agg(F.max("weight").alias("weight"))
+    members = (found.join(small(same), F.col("node") == F.col("head"), "left")
+               .select("component", F.col("node").alias("doc_id"), F.coalesce("weight", F.lit(1)).alias("weight")))
+    copied = sketches.where("doc_id is not null").join(small(heads), "digest").where("doc_id <> head").select("doc_id")
+    members = members.join(small(copied.distinct()), "doc_id", "left_anti")
+    links = save(_count_links(members, docs, size, round(similarity * 1000)), "links")
+    rows = (sketches.select("doc_id", "digest", F.col("n").alias("n_shingles")).join(small(heads), "digest", "left")
+            .withColumn("point", F.when(F.col("doc_id").isNotNull(), F.coalesce("head", "doc_id"))))
+    return (rows.join(small(links), "point", "left").join(small(found), F.col("doc_id") == F.col("node"), "left")
+            .select("doc_id", "n_shingles",
+                    F.when(F.col("point").isNull(), 0).otherwise(
+                        F.coalesce("links", F.lit(0)) + F.coalesce("weight", F.lit(1)) - 1).alias("links"),
                     F.coalesce("component", "doc_id").alias("component_id")))
 
 
@@ -307,5 +391,6 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """``docs`` without near copies: of each component the document with the smallest id stays."""
-    drop = link_documents(docs).where("component_id <> doc_id").select("doc_id")
+    _, _, found = _components(docs, 5, 0.8)
+    drop = found.where("component <> node").select(F.col("node").alias("doc_id"))
     return docs.join(small(drop.distinct()), "doc_id", "left_anti").select(docs.columns)
