@@ -1,7 +1,7 @@
 """Hashes of words and word shingles, computed over whole blocks of texts.
 
 Words are runs of bytes other than space and tab to carriage return, with
-A-Z lowered.  A word's hash is a polynomial over random byte values, read
+A-Z lowered unless asked otherwise.  A word's hash is a polynomial over random byte values, read
 from prefix sums; a shingle's hash mixes the hashes of its words.
 """
 
@@ -41,7 +41,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Starts, ends and hashes of all words, and each row's first word (with the total at the end)."""
     n = len(data)
     if not n:
@@ -56,7 +56,7 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     starts, ends = np.flatnonzero(begin), np.flatnonzero(end) + 1
     up, down = powers(n + 1)
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_VALUES[data] * up[:n], out=sums[1:])
+    np.cumsum((_VALUES if lower else _BYTES)[data] * up[:n], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * down[starts])
     return starts, ends, hashes, np.searchsorted(starts, offsets)
 
