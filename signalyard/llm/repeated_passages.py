@@ -141,10 +141,10 @@ def _extend(marked: DataFrame, size: int, block: int) -> DataFrame:
     return marked.mapInArrow(extend, _EXTENDED)
 
 
-def repeated_windows(docs: DataFrame, size: int = 13) -> DataFrame:
-    """``(doc_id, start, more)``: runs of windows of ``size`` words that a document with a smaller id has too.
+def repeated_spans(docs: DataFrame, size: int = 13) -> DataFrame:
+    """``(doc_id, spans)``: words in windows of ``size`` words that a document with a smaller id has too.
 
-    ``start`` is the first word of the first window, ``more`` the number of windows that follow it one by one.
+    ``spans`` holds ordered, separate ``(start, end)`` pairs of word numbers.
     """
     block = (size + 1) // 2
     hits = save(_hits(docs, size, block), "hits")
@@ -162,9 +162,27 @@ def repeated_windows(docs: DataFrame, size: int = 13) -> DataFrame:
     known = [small(first.where(x).drop("n")) for x in (often, ~often)]
     keys = ["one", "two"]
     found = left.join(known[0], keys).union(left.join(known[0], keys, "left_anti").join(known[1], keys))
-    return (extended.where(F.col("kind") == _REPEAT).select("doc_id", "start", "more")
+    runs = (extended.where(F.col("kind") == _REPEAT).select("doc_id", "start", "more")
             .union(found.where("first < doc_id").select("doc_id", "start", F.lit(0))))
 
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = []
+            for runs in batch.column(1).to_pylist():
+                own: list[dict] = []
+                for run in runs:
+                    end = run["start"] + run["more"] + size
+                    if own and run["start"] <= own[-1]["end"]:
+                        own[-1]["end"] = max(own[-1]["end"], end)
+                    else:
+                        own.append({"start": run["start"], "end": end})
+                spans.append(own)
+            kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, kind)], ["doc_id", "spans"])
+
+    return (runs.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", "more"))))
+            .mapInArrow(merge, "doc_id long, spans array<struct<start: int, end: int>>"))
+
 
 def remove_passages(docs: DataFrame, size: int = 13) -> DataFrame:
     """Each document without the words of passages that a document with a smaller ``doc_id`` has.
@@ -174,9 +192,8 @@ def remove_passages(docs: DataFrame, size: int = 13) -> DataFrame:
     ``n_removed`` and ``kept`` (the words left, joined by single spaces).  ``doc_id`` must be unique; rows where
     it is null stay whole and take no part.  Null and empty texts have no words.
     """
-    gone = save(repeated_windows(docs, size).groupBy("doc_id").agg(
-        F.array_sort(F.collect_list(F.struct("start", "more"))).alias("gone")), "gone")
-    total = gone.agg(F.sum(F.size("gone"))).first()[0] or 0
+    gone = save(repeated_spans(docs, size), "spans")
+    total = gone.agg(F.sum(F.size("spans"))).first()[0] or 0
     joined = docs.select("doc_id", "text").join(F.broadcast(gone) if total <= BROADCAST_ROWS else gone, "doc_id", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,9 +201,9 @@ def remove_passages(docs: DataFrame, size: int = 13) -> DataFrame:
             for start, data, offsets in text_blocks(batch.column(1)):
                 starts, ends, _, first = words(data, offsets, lower=False)
                 keep = np.ones(len(starts), bool)
-                for a, runs in zip(first.tolist(), batch.column(2).slice(start, len(offsets) - 1).to_pylist()):
-                    for run in runs or ():
-                        keep[a + run["start"]:a + run["start"] + run["more"] + size] = False
+                for a, spans in zip(first.tolist(), batch.column(2).slice(start, len(offsets) - 1).to_pylist()):
+                    for span in spans or ():
+                        keep[a + span["start"]:a + span["end"]] = False
                 text, kept = data.tobytes(), []
                 for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
                     own = keep[a:b]
