@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.llm.shingles import _VALUES, mix, powers, windows
-from signalyard.llm.tables import save, small, text_blocks
+from signalyard.llm.tables import save, small, small_batches, text_blocks
 from signalyard.sources.tables import read_table
 
 # Units that are placeholders when they follow a number.
@@ -189,5 +189,6 @@ def leaked_items(spark: SparkSession, root: str) -> DataFrame:
 
 def without_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """``docs`` without the documents that contain a benchmark item."""
+    small_batches(spark)
     leaks = find_leaks(docs, read_table(spark, root, "benchmark")).select("doc_id").distinct()
     return docs.join(small(save(leaks, "leaking-documents")), "doc_id", "left_anti").select(docs.columns)

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from signalyard.llm.components import components
 from signalyard.llm.shingles import shingle_sets
-from signalyard.llm.tables import save, small, text_blocks
+from signalyard.llm.tables import save, small, small_batches, text_blocks
 from signalyard.sources.tables import read_table
 
 # Shared shingles whose ranks every executor holds, 9 bytes each.
@@ -391,6 +391,7 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """``docs`` without near copies: of each component the document with the smallest id stays."""
+    small_batches(spark)
     _, _, found = _components(docs, 5, 0.8)
     drop = found.where("component <> node").select(F.col("node").alias("doc_id"))
     return docs.join(small(drop.distinct()), "doc_id", "left_anti").select(docs.columns)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
-from signalyard.llm.tables import save
+from signalyard.llm.tables import save, small_batches
 from signalyard.sources.tables import read_table
 
 CHUNK = 100_000
@@ -279,6 +279,7 @@ def encode_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_kept(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """``docs`` as piece ids, with their number."""
+    small_batches(spark)
     return _counted(docs)
 
 

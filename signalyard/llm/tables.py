@@ -30,6 +30,16 @@ def small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
 
+def small_batches(spark: SparkSession, rows: int = 1_000) -> None:
+    """Pass at most ``rows`` texts at a time to Python from now on.
+
+    The JVM and Python both hold a whole batch, for every task that runs.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, str(rows))
+
+
 def empty(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
@@ -47,8 +57,9 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)), offsets
 
 
-def text_blocks(column: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Consecutive rows of a string column in blocks of about ``size`` bytes.
+def text_blocks(column: pa.Array, size: int = 1 << 20,
+                most: int | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Consecutive rows of a string column in blocks of about ``size`` bytes and at most ``most`` rows.
 
     Yields the first row, the bytes of the block and the rows' offsets in
     them, so that arrays built per byte stay small.  A row is never cut.
@@ -57,6 +68,6 @@ def text_blocks(column: pa.Array, size: int = 1 << 20) -> Iterator[tuple[int, np
     first, rows = 0, len(offsets) - 1
     while first < rows:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1)
-        last = min(last, rows)
+        last = min(last, rows, first + (most or rows))
         yield first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last

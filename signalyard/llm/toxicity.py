@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.llm.tables import save, small, text_blocks
+from signalyard.llm.tables import save, small, small_batches, text_blocks
 from signalyard.sources.tables import read_table
 
 SIZES = (3, 4, 5)
@@ -24,6 +24,8 @@ BUCKETS = 1 << 20
 # Labelled documents of each class that the model is fitted on, at most.
 SAMPLE = 5_000
 FEATURES = 2_048
+# Texts whose features a task holds at a time.
+ROWS = 500
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F, 0x165667B1], np.uint32)
 
 
@@ -113,7 +115,7 @@ def fit(labelled: DataFrame, sample: int = SAMPLE, features: int = FEATURES) ->
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, data, offsets in text_blocks(batch.column(1)):
+            for start, data, offsets in text_blocks(batch.column(1), most=ROWS):
                 bits = np.packbits(_present(feature, len(ratios), data, offsets), axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(start, len(bits)), pa.array([x.tobytes() for x in bits], pa.binary())],
@@ -159,7 +161,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = held.value
         for batch in batches:
-            for start, data, offsets in text_blocks(batch.column(1)):
+            for start, data, offsets in text_blocks(batch.column(1), most=ROWS):
                 total = _present(model.feature, len(model.weights), data, offsets) @ model.weights + model.intercept
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(start, len(total)),
@@ -188,5 +190,6 @@ def toxic_documents(spark: SparkSession, root: str, threshold: float = 0.7) -> D
 
 def without_toxic(spark: SparkSession, docs: DataFrame, root: str, threshold: float = 0.7) -> DataFrame:
     """``docs`` without those that score ``threshold`` or more."""
+    small_batches(spark)
     toxic = score(docs, _model(docs, read_table(spark, root, "labels"))).where(F.col("score") >= threshold)
     return docs.join(small(save(toxic.select("doc_id"), "toxic-documents")), "doc_id", "left_anti").select(docs.columns)
