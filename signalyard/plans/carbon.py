@@ -113,18 +113,16 @@ UNION ALL SELECT path, 600, b, value FROM t600
 """
 
 
-def request_stream_sums(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Streams the plain-text lines and keeps per-environment request sums
-    in 10-second buckets (table below ``out``, paths ``<env>.requests``)."""
+def request_stream_sums(spark: SparkSession, root: str, out: str | None = None, every: str | None = None) -> DataFrame:
+    """Streams the plain-text lines and keeps per-environment request sums in
+    10-second buckets.  Below ``out``, ``table`` holds the sums of all lines
+    and ``emitted`` what was sent on as ``<env>.requests`` as time passed."""
     from signalyard.session import scratch_path
-    from signalyard.streaming.carbon import run_request_sums, with_emission
+    from signalyard.streaming.carbon import run_request_sums
     from signalyard.streaming.sources import read_table_stream
     base = out or scratch_path(spark, "request-sums")
-    table = run_request_sums(read_table_stream(spark, root, "carbon_lines"),
-                             f"{base}/table", f"{base}/checkpoint")
-    results = with_emission(table.read())
-    results.select("path", "bucket_start", "value", "lines", "emitted") \
-        .write.mode("overwrite").parquet(f"{base}/results")
+    table = run_request_sums(read_table_stream(spark, root, "carbon_lines"), f"{base}/table", f"{base}/checkpoint",
+                             every=every, emitted=f"{base}/emitted")
     return table.read().select("env", "bucket_start", "value", "lines")
 
 

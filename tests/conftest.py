@@ -16,7 +16,7 @@ sys.path.insert(0, os.path.dirname(__file__))
 
 TABLES = ["post_messages", "log_lines", "metric_samples", "scrape_targets", "jmx_readings",
           "carbon_lines", "workloads", "rule_checks", "vehicle_reports", "route_points",
-          "route_infos", "spans"]
+          "route_infos", "spans", "forwarded_records"]
 
 
 def data_dir() -> str:

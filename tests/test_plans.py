@@ -18,7 +18,7 @@ LAZY = {
               "total_memory", "cpu_per_pod", "total_cpu", "pod_gauges", "topic_bytes_in",
               "request_timeouts", "live_workers", "service_report"],
     logs: ["log_multiline_join", "log_envelope", "log_parse", "log_parse_kafka", "log_parse_json",
-           "log_search", "log_close_slices"],
+           "log_search"],
     fleet: ["vehicle_latest", "vehicle_tile_index", "vehicle_clusters", "vehicle_track",
             "tile_positions", "route_paths", "stop_routes", "route_export_csv",
             "route_prefix_lookup", "earliest_report", "vehicle_cluster_members"],
