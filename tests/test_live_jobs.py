@@ -74,3 +74,63 @@ def test_request_sums_are_sent_when_due_and_again_when_changed(spark, tmp_path):
     # Another late line corrects the bucket; the others stay as they are.
     assert arrive(f"shop.requests 4 {start + 1}", f"other.load 1 {start + 900}") == first + [(2, "shop.requests", 0, 9.0, 3)]
     assert arrive("junk") == first + [(2, "shop.requests", 0, 9.0, 3)]
+
+
+def loop_by_hand(samples, start, rounds):
+    """One workload that grows above 1 a second and shrinks below 0.1, between 1 and 5 replicas."""
+    count, out = start, []
+    for n in range(rounds):
+        rates = []
+        for pod in {s[1]["pod"] for s in samples}:
+            inside = sorted({(s[2], s[3]) for s in samples if s[1]["pod"] == pod and n * 30 - 300 < s[2] <= n * 30})
+            if len(inside) > 1:
+                grown = sum(b - a if b >= a else b for (_, a), (_, b) in zip(inside, inside[1:]))
+                rates.append(grown / (inside[-1][0] - inside[0][0]))
+        rate = sum(rates) / len(rates) if rates else None
+        new = count + 1 if rate is not None and rate > 1 and count < 5 else (
+            count - 1 if rate is not None and rate < 0.1 and count > 1 else count)
+        if new != count:
+            out.append((n, "shop", "Deployment", "web", count, new))
+        count = new
+    return out
+
+
+def test_scaling_loop_goes_on_from_its_last_round(spark, tmp_path):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from signalyard.operators.autoscale import policies
+    from signalyard.plans import autoscale
+    rule = 'avg(rate(work_total{app="web"}[5m])) '
+    notes = {"autoscale/up": rule + "> 1", "autoscale/down": rule + "< 0.1", "autoscale/minReplicas": "1", "autoscale/maxReplicas": "5"}
+    pol = policies(spark.createDataFrame(
+        [("shop", "Deployment", "web", 2, notes)], "namespace string, kind string, name string, replicas int, annotations map<string, string>"))
+    rng, samples = random.Random(4), []
+    for pod in ("a", "b"):
+        value = 0.0
+        for second in range(5, 3600, 60):
+            value = 0.0 if rng.random() < 0.05 else value + (rng.choice([90, 150]) if second // 900 % 2 else rng.choice([0, 4]))
+            samples.append(("work_total", {"app": "web", "pod": pod}, second, value))
+    late = samples.pop(20)
+    parts = [samples[:0], [s for s in samples if s[2] < 1500], [s for s in samples if s[2] >= 1500], [late, samples[3]]]
+
+    def frame(rows):
+        df = spark.createDataFrame(rows, "name string, labels map<string, string>, s long, value double")
+        return df.select("name", "labels", F.timestamp_seconds(F.lit(int(autoscale.ROUND_EPOCH.timestamp())) + F.col("s")).alias("ts"), "value")
+
+    def decided(loop):
+        return sorted((r.round_no, r.namespace, r.kind, r.workload, r.replicas_before, r.replicas_after)
+                      for r in autoscale.changes(loop.decisions()).collect())
+
+    for last in (False, True):
+        seen = []
+        for number, part in enumerate(parts):
+            loop = autoscale.scaling_loop(pol, f"{tmp_path}/{last}", 140)  # as after a restart
+            loop.step(number, frame(part), last)
+            if number == 2:
+                loop.step(number, frame(part), last)  # the batch is repeated
+            seen += part
+            rounds = 140 if last else max([s[2] for s in seen], default=-30) // 30 + 1
+            assert decided(loop) == loop_by_hand(seen, 2, rounds)
+    assert len(decided(loop)) > 4

@@ -41,7 +41,7 @@ def test_compute_dashboard_keeps_the_masters_cpu(spark, tmp_path):
                    ("cpu", "x-spark-1"): 2.0, ("cpu_total", ""): 3.0}
 
 
-def test_scaling_loop_carries_counts_forward(spark):
+def test_scaling_loop_carries_counts_forward(spark, tmp_path):
     rule = 'avg(rate(load_total{app="x"}[1m])) > 5'
     policies = spark.createDataFrame(
         [("n", "Deployment", "w", 1, rule, None, 0, 3), ("n", "StatefulSet", "w", 1, "other text", None, 0, 3)],
@@ -50,7 +50,9 @@ def test_scaling_loop_carries_counts_forward(spark):
     total = [(i, 10.0 * min(max(i * 30 - 120, 0), 240)) for i in range(20)]
     samples = spark.createDataFrame([("load_total", {"app": "x"}, START + timedelta(seconds=30 * i), v) for i, v in total],
                                     "name string, labels map<string,string>, ts timestamp, value double")
-    got = sorted(map(tuple, autoscale.scaling_changes(policies, samples, 20)
+    loop = autoscale.scaling_loop(policies, str(tmp_path), 20)
+    loop.step(0, samples, last=True)
+    got = sorted(map(tuple, autoscale.changes(loop.decisions())
                      .select("round_no", "kind", "workload", "replicas_before", "replicas_after").collect()))
     assert got == [(5, "Deployment", "w", 1, 2), (6, "Deployment", "w", 2, 3)]
 
