@@ -34,10 +34,15 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 def object_as(value: Column, schema: str) -> Column:
     """``value`` read as an object of ``schema``, null unless it is one valid
-    JSON object.  Read as the one element of an array, it can't be followed
-    by other text."""
-    read = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<{schema}>", STRICT)
-    return F.when(value.rlike(r"^[ \t\r\n]*\{") & (F.size(read) == 1), F.get(read, F.lit(0)))
+    JSON object and nothing else.
+
+    The text is parsed once, as a field of an object whose last field is a
+    hash of the text: this is only found there if ``value`` ended as it
+    should."""
+    mark = F.xxhash64(value)
+    text = F.concat(F.lit('{"object":'), value, F.lit(',"mark":'), mark.cast("string"), F.lit("}"))
+    read = F.from_json(F.when(value.rlike(r"^[ \t\r\n]*\{"), text), f"struct<object: {schema}, mark: bigint>", STRICT)
+    return F.get(F.filter(F.array(read), lambda x: x["mark"] == mark), F.lit(0))["object"]
 
 
 def is_object(value: Column) -> Column:

@@ -63,7 +63,7 @@ def cluster_vehicles(positions: DataFrame, zoom: int = 15, bucket_seconds: int =
         .filter(F.col("amount") >= min_size))
     # The tile's number in its zoom level: the same in each run, and no two tiles share one.
     x, y = (F.split_part("tile_id", F.lit("/"), F.lit(i)).cast("long") for i in (2, 3))
-    clusters = clusters.withColumn("id", (x * 2 ** zoom + y).cast("int"))
+    clusters = clusters.withColumn("id", x * F.lit(2 ** zoom).cast("long") + y)
     members = (tiled.join(clusters.select("time_stamp", "tile_id", F.col("id").alias("cluster_id")),
                           ["time_stamp", "tile_id"])
                .withColumn("pos_id", F.row_number().over(

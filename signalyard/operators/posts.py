@@ -45,8 +45,13 @@ def _hashtag_text_v(text: Column) -> Column:
 
 def _plain(number: Column) -> Column:
     """A number without an exponent."""
-    digits = number.try_cast("decimal(38,12)").cast("string")
-    return F.when(number.rlike("[eE]"), F.regexp_replace(digits, r"\.0+$|(?<=\.\d{1,11})0+$", "")).otherwise(number)
+    parts = [F.regexp_extract(number, r"^(-?)(\d)\.(\d*?)0*E(-?\d+)$", i) for i in range(1, 5)]
+    digits, power = F.concat(parts[1], parts[2]), parts[3].try_cast("int")
+    large = F.concat_ws(".", F.rpad(F.substring(digits, F.lit(1), power + 1), power + 1, F.lit("0")),
+                        F.nullif(F.substring(digits, power + 2, F.length(digits)), F.lit("")))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return (F.when(number.contains("E"), F.concat(parts[0], F.when(power < 0, small).otherwise(large)))
+            .otherwise(F.regexp_replace(number, r"\.0$", "")))
 
 
 def extract_hashtags(messages: DataFrame, keep: Sequence[str] = ("msg_id",)

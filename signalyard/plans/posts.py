@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from signalyard.functions.time import floor_time
 from signalyard.operators import posts as P
@@ -205,31 +206,37 @@ def hashtag_popularity(spark: SparkSession, root: str, dirs: dict | None = None)
     return publish_ranking(table.read(), d["document"])
 
 
-def _capture(spark: SparkSession, root: str, d: dict) -> None:
-    from signalyard.streaming.hashtags import run_capture
+def _capture(spark: SparkSession, root: str, d: dict, every: str | None = None) -> list[StreamingQuery]:
+    from signalyard.streaming.hashtags import start_capture
     from signalyard.streaming.sources import read_table_stream
-    run_capture(read_table_stream(spark, root, "post_messages"), d["topic"], d["archive"],
-                d["checkpoint"], locations=LOCATION_BOXES, languages=LANGUAGES)
+    return start_capture(read_table_stream(spark, root, "post_messages"), d["topic"], d["archive"],
+                         d["checkpoint"], locations=LOCATION_BOXES, languages=LANGUAGES, every=every)
 
 
-def post_archive(spark: SparkSession, root: str, dirs: dict | None = None) -> DataFrame:
+def post_archive(spark: SparkSession, root: str, dirs: dict | None = None, every: str | None = None) -> DataFrame:
     """Whole capture job with the deployed settings (no accounts or phrases,
     two location boxes, English): publishes and archives the kept posts and
-    returns the topic's messages as ``msg_id, value``."""
+    returns the topic's messages as ``msg_id, value``.  With ``every`` it
+    runs live until stopped."""
     from signalyard.sources.topics import read_topic
+    from signalyard.streaming.sources import finish
     d = dirs or _job_dirs(spark, "post-capture")
-    _capture(spark, root, d)
+    finish(*_capture(spark, root, d, every))
     return read_topic(spark, None, d["topic"], stream=False)
 
 
-def captured_hashtag_ranking(spark: SparkSession, root: str, dirs: dict | None = None) -> DataFrame:
+def captured_hashtag_ranking(spark: SparkSession, root: str, dirs: dict | None = None,
+                             every: str | None = None) -> DataFrame:
     """The post jobs in a row: captured posts go to a topic, hashtags are
-    counted from that topic, and the top 25 are published."""
+    counted from that topic, and the top 25 are published.  With ``every``
+    all of them run side by side until stopped, and the ranking is published
+    after each micro-batch."""
     from signalyard.sources.topics import read_topic
     from signalyard.streaming.hashtags import publish_ranking, run_totals_table
     d = dirs or _job_dirs(spark, "captured-ranking")
-    _capture(spark, root, d)
-    table = run_totals_table(read_topic(spark, None, d["topic"]), d["state"], f"{d['checkpoint']}/totals")
+    running = _capture(spark, root, d, every)
+    table = run_totals_table(read_topic(spark, None, d["topic"]), d["state"], f"{d['checkpoint']}/totals", every=every,
+                             beside=running, publish=(lambda totals: publish_ranking(totals, d["document"])) if every else None)
     return publish_ranking(table.read(), d["document"])
 
 

@@ -134,3 +134,53 @@ def test_scaling_loop_goes_on_from_its_last_round(spark, tmp_path):
             rounds = 140 if last else max([s[2] for s in seen], default=-30) // 30 + 1
             assert decided(loop) == loop_by_hand(seen, 2, rounds)
     assert len(decided(loop)) > 4
+
+
+def test_live_capture_publishes_archives_and_ranks_side_by_side(spark, tmp_path):
+    import glob
+    import json
+    import threading
+    import time
+
+    from signalyard.plans import posts
+
+    def arrive(ids):
+        rows = [(i, at("06T10:00:00"), json.dumps({
+            "lang": "en", "coordinates": {"coordinates": [-73.5, 40.5]}, "entities": {"hashtags": [{"text": f"T{i % 2}"}]}}))
+            for i in ids]
+        spark.createDataFrame(rows, "msg_id long, received_at timestamp, value string").coalesce(1).write.mode(
+            "append").parquet(f"{tmp_path}/in/post_messages.parquet")
+
+    dirs = {k: f"{tmp_path}/{k}" for k in ("checkpoint", "state", "archive", "topic", "document")}
+
+    def run_until(archived, total):
+        """Runs live in another thread until all is archived and ranked, then stops the streams."""
+        failed = []
+
+        def job():
+            try:
+                posts.captured_hashtag_ranking(spark, f"{tmp_path}/in", dirs, every="1 second")
+            except Exception as error:
+                failed.append(error)
+
+        thread = threading.Thread(target=job)
+        thread.start()
+        for _ in range(120):
+            lines = [x for path in glob.glob(f"{dirs['archive']}/part*") for x in open(path)]
+            shown = "".join(open(path).read() for path in glob.glob(f"{dirs['document']}/part*"))
+            if len(lines) >= archived and f"{total}" in shown or failed:
+                break
+            time.sleep(1)
+        for query in spark.streams.active:
+            query.stop()
+        thread.join(60)
+        assert not failed and not thread.is_alive()
+        return lines, shown
+
+    arrive(range(7))
+    lines, _ = run_until(7, 4)
+    assert len(lines) == 7
+    arrive(range(7, 30))
+    lines, shown = run_until(30, 15)
+    assert len(lines) == 30 and spark.read.parquet(dirs["topic"]).select("msg_id").distinct().count() == 30
+    assert "#t0" in shown and "#t1" in shown
