@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.llm.sentence_pieces import read_model
-from signalyard.llm.tables import save, small
+from signalyard.llm.tables import save, small, small_batches
 from signalyard.sources.tables import read_table
 
 # Pairs whose counts every task holds.
@@ -279,6 +279,7 @@ def align(docs: DataFrame, byte_level: bytes, pieces: bytes) -> DataFrame:
 
 def aligned_documents(spark: SparkSession, root: str) -> DataFrame:
     """How the tokens of a byte-level and a SentencePiece model lie over each other in every document."""
+    small_batches(spark)
     found = align(read_table(spark, root, "documents"), read_model(name="byte_bpe_50k.json"), read_model())
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"))
