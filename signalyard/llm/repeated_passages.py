@@ -76,7 +76,9 @@ def _hits(docs: DataFrame, size: int, block: int) -> DataFrame:
 def _with_marks(docs: DataFrame, marks: DataFrame) -> DataFrame:
     """Documents that have ``marks``, with the list of these."""
     lists = marks.groupBy("doc_id").agg(F.collect_list(F.struct("hash", "source", "place")).alias("marks"))
-    return docs.select("doc_id", "text").join(lists, "doc_id")
+    # The texts of other documents need not be shuffled.
+    ids = small(marks.select("doc_id").distinct())
+    return docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").join(lists, "doc_id")
 
 
 def _extend(marked: DataFrame, size: int, block: int) -> DataFrame:
