@@ -24,7 +24,7 @@ from signalyard.llm.shingles import windows, words
 from signalyard.llm.tables import BROADCAST_ROWS, save, small, text_blocks
 from signalyard.sources.tables import read_table
 
-# The most frequent blocks, whose rows are spread over several tasks, and the rows of one that stay together.
+# How many of the most frequent blocks are never shuffled, and the rows of one block that may meet in a task.
 FREQUENT = 1_000
 TOGETHER = 1_000
 
@@ -58,19 +58,17 @@ def _blocks(docs: DataFrame, size: int, block: int, step: int) -> DataFrame:
 
 def _hits(docs: DataFrame, size: int, block: int) -> DataFrame:
     """``(doc_id, hash, source, place)``: blocks that an earlier document has, and where the first one has them."""
-    index = _blocks(docs, size, block, block)
+    def first(blocks: DataFrame) -> DataFrame:
+        return blocks.groupBy("hash").agg(F.min("doc_id").alias("source"), F.min_by("at", "doc_id").alias("place"))
+
+    index, probes = _blocks(docs, size, block, block), _blocks(docs, size, block, 1).select("doc_id", "hash")
     top = index.agg(F.expr(f"approx_top_k(hash, {FREQUENT}, {8 * FREQUENT})").alias("top")).select(F.explode("top").alias("top"))
-    frequent = F.broadcast(save(
-        top.where(F.col("top.count") > TOGETHER)
-        .select(F.col("top.item").alias("hash"), F.ceil(F.col("top.count") / TOGETHER).cast("int").alias("parts")),
-        "frequent-blocks"))
-    first = index.groupBy("hash").agg(F.min("doc_id").alias("source"), F.min_by("at", "doc_id").alias("place"))
-    parts = F.coalesce("parts", F.lit(1))
-    first = (first.join(frequent, "hash", "left")
-             .select("hash", "source", "place", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")))
-    probes = (_blocks(docs, size, block, 1).join(frequent, "hash", "left")
-              .select("hash", "doc_id", F.pmod("doc_id", parts).cast("int").alias("part")))
-    return probes.join(first, ["hash", "part"]).where("source < doc_id").select("doc_id", "hash", "source", "place")
+    top = F.broadcast(top.where(F.col("top.count") > TOGETHER).select(F.col("top.item").alias("hash")))
+    # Frequent blocks are looked up where the texts are; the others meet their index by hash alone, shuffled once.
+    frequent = F.broadcast(save(first(index.join(top, "hash", "left_semi")), "frequent-blocks"))
+    rest = probes.join(frequent.select("hash"), "hash", "left_anti").join(first(index), "hash")
+    return (probes.join(frequent, "hash").union(rest.select("hash", "doc_id", "source", "place"))
+            .where("source < doc_id").select("doc_id", "hash", "source", "place"))
 
 
 def _with_marks(docs: DataFrame, marks: DataFrame) -> DataFrame:
