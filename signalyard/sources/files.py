@@ -55,6 +55,16 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(s, hpath(spark, dst)))
 
 
+def publish(spark: SparkSession, src: str, dst: str, marker: str) -> bool:
+    """Marks a finished folder and moves it to ``dst``; False, and nothing
+    moved, when that exists already."""
+    fs, target = _fs(spark, dst)
+    if fs.exists(target):
+        return False
+    touch(spark, f"{src}/{marker}")
+    return rename(spark, src, dst)
+
+
 def mkdirs(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.mkdirs(p)

@@ -184,3 +184,41 @@ def test_live_capture_publishes_archives_and_ranks_side_by_side(spark, tmp_path)
     lines, shown = run_until(30, 15)
     assert len(lines) == 30 and spark.read.parquet(dirs["topic"]).select("msg_id").distinct().count() == 30
     assert "#t0" in shown and "#t1" in shown
+
+
+def test_interval_split_over_micro_batches_has_one_directory(spark, tmp_path):
+    """The posts are made up: #a at 1 s, 4 s and (late) 2 s, #b at 7 s."""
+    from signalyard.streaming.hashtags import IntervalFiles, batch_files_result, fold_committed_batches
+    out = str(tmp_path / "out")
+
+    def batch(*posts):
+        rows = [(i, second, '{"entities":{"hashtags":[{"text":"%s"}]}}' % tag) for i, (second, tag) in enumerate(posts)]
+        return (spark.createDataFrame(rows, "msg_id long, second long, value string")
+                .selectExpr("msg_id", "timestamp_seconds(second) as received_at", "value"))
+
+    def written():
+        return sorted(x.name for x in (tmp_path / "out").glob("tags-*") if (x / "_SUCCESS").exists())
+
+    def totals():
+        return {r.hashtag: r["count"] for r in fold_committed_batches(spark, out, "tags", str(tmp_path / "state")).read().collect()}
+
+    files = IntervalFiles(spark, out, "tags")
+    files.add(0, batch((1, "a")))
+    assert written() == []
+    files.add(1, batch((4, "a"), (3, "b"), (7, "b")))
+    files.add(1, batch((4, "a"), (3, "b"), (7, "b")))  # repeated after a failure
+    assert written() == ["tags-0"]
+    lines = [x.read_text() for x in (tmp_path / "out" / "tags-0").glob("part-*")]
+    assert lines == ["#a 2\n#b 1\n"]
+    assert totals() == {"#a": 2, "#b": 1}
+    files.add(2, batch())
+    files = IntervalFiles(spark, out, "tags")  # a new run continues
+    files.add(3, batch((2, "a"), (8, "b")))
+    assert written() == ["tags-0", "tags-0-3"]
+    files.end()
+    files.end()
+    files.add(4, batch((9, "b"), (None, "c")))
+    assert written() == ["tags-0", "tags-0-3", "tags-5", "tags-5-4", "tags-undated-4"]
+    rows = {(r.batch_start and r.batch_start.second, r.hashtag, r["count"], r["rank"]) for r in batch_files_result(spark, out, "tags").collect()}
+    assert rows == {(0, "#a", 3, 1), (0, "#b", 1, 2), (5, "#b", 3, 1), (None, "#c", 1, 1)}
+    assert totals() == {"#a": 3, "#b": 4, "#c": 1}
