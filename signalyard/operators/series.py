@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.labels import (Matcher, all_match, full_match, label, labels_from_text,
                                         labels_text, series_key)
-from signalyard.functions.scan import blocked_lag
 
 
 @dataclass(frozen=True)
@@ -137,41 +136,58 @@ def sample_at(samples: DataFrame, grid: Grid,
                     F.timestamp_micros("_t").alias("t"), "value"))
 
 
+def _growth(before: Column, after: Column) -> Column:
+    """How far a counter grew between two samples; after a reset it starts from 0."""
+    return F.when(after >= before, after - before).otherwise(after)
+
+
 def counter_rate(samples: DataFrame, grid: Grid,
                  window: timedelta = timedelta(minutes=5)) -> DataFrame:
     """Per-second growth of counters over ``(t - window, t]`` at each step.
 
     Consecutive samples form pairs; a pair adds ``cur - prev``, or ``cur``
-    when the counter fell (a reset).  A pair counts for step ``t`` when both
-    samples fall in the window, i.e. ``ts <= t < prev_ts + window``.  The
-    rate divides the summed increase by the time between the first and last
-    sample in the window; at least two samples are needed.  No
-    extrapolation to the window edges."""
+    when the counter fell (a reset).  The rate divides the summed increase by
+    the time between the first and last sample in the window; at least two
+    samples are needed.  No extrapolation to the window edges.
+
+    Time is cut into blocks as long as the window, so a window is the end of
+    one block and the start of the next.  Sums from each sample to both ends
+    of its block are made once, and a step reads one sample of either block:
+    the work doesn't grow with the number of windows that a sample is in, and
+    a long series is spread over tasks."""
     w_us = int(window.total_seconds() * 1_000_000)
     keys = ["name", "series_key", "labels_json"]
-    samples = _with_labels_json(samples).filter(_in_range(grid, w_us))
-    ts_us = F.unix_micros("ts")
-    # Consecutive samples of a series, split into daily blocks so that one
-    # very long series does not sit in one task.
-    day = F.floor(F.col("ts_us") / F.lit(86_400_000_000))
-    pairs = blocked_lag(samples.select(*keys, ts_us.alias("ts_us"), "value"),
-                        keys, ["ts_us", "value"], day, ["ts_us", "value"], "prev_")
-    pairs = (pairs.withColumnRenamed("prev_ts_us", "prev_us").withColumnRenamed("prev_value", "prev_v")
-             .filter(F.col("prev_us").isNotNull()))
-    delta = F.when(F.col("value") >= F.col("prev_v"), F.col("value") - F.col("prev_v")) \
-        .otherwise(F.col("value"))
-    pairs = pairs.withColumn("delta", delta)
-    if w_us <= grid.step_us:
-        t_us = _first_step_at_or_after(F.col("ts_us"), grid)
-        cand = (pairs.withColumn("_t", t_us)
-                .filter((F.col("_t") <= F.lit(grid.end_us))
-                        & (F.col("_t") < F.col("prev_us") + F.lit(w_us))))
-    else:
-        cand = pairs.withColumn("_t", F.explode(_steps_covered(
-            F.col("ts_us"), F.col("prev_us") + F.lit(w_us), grid)))
-    agg = cand.groupBy(*keys, "_t").agg(
-        F.sum("delta").alias("increase"), F.min("prev_us").alias("first_us"),
-        F.max("ts_us").alias("last_us"))
+    ts, step = F.col("ts_us"), _first_step_at_or_after(F.col("ts_us"), grid)
+    near = (_with_labels_json(samples).filter(_in_range(grid, w_us))
+            .select(*keys, F.unix_micros("ts").alias("ts_us"), "value")
+            .filter((step < ts + F.lit(w_us)) & (step <= F.lit(grid.end_us)))
+            .withColumn("_end", F.ceil((ts - F.lit(grid.start_us)) / F.lit(w_us)) * F.lit(w_us) + F.lit(grid.start_us)))
+    up = Window.partitionBy(*keys, "_end").orderBy("ts_us", "value")
+    down = Window.partitionBy(*keys, "_end").orderBy(F.desc("ts_us"), F.desc("value"))
+    sums = (near.withColumns({"_prev": F.lag("ts_us").over(up), "_next": F.lead("ts_us").over(up),
+                              "_in": _growth(F.lag("value").over(up), F.col("value")),
+                              "_out": _growth(F.col("value"), F.lead("value").over(up))})
+            .withColumns({"_in": F.sum(F.when(F.col("_prev").isNotNull(), F.col("_in"))).over(up),
+                          "_first": F.first("ts_us").over(up), "_first_v": F.first("value").over(up),
+                          "_out": F.sum("_out").over(down),
+                          "_last": F.first("ts_us").over(down), "_last_v": F.first("value").over(down)}))
+    after = F.col("_end") + 1
+    # The newest sample of a step's own block, and the oldest one that its window holds of the block before.
+    own = F.struct(_steps_covered(ts, F.least("_next", after), grid).alias("steps"), F.col("_in").alias("part"),
+                   F.col("_first").alias("first_us"), ts.alias("last_us"), F.lit(None).cast("double").alias("left"),
+                   F.col("_first_v").alias("right"), F.col("_prev").isNotNull().alias("paired"))
+    earlier = F.struct(_steps_covered(F.greatest(F.col("_prev") + F.lit(w_us), after), ts + F.lit(w_us), grid).alias("steps"),
+                       F.col("_out").alias("part"), ts.alias("first_us"), F.col("_last").alias("last_us"),
+                       F.col("_last_v").alias("left"), F.lit(None).cast("double").alias("right"),
+                       F.col("_next").isNotNull().alias("paired"))
+    agg = (sums.select(*keys, F.inline(F.array(own, earlier))).withColumn("_t", F.explode("steps"))
+           .groupBy(*keys, "_t").agg(
+               F.sum("part").alias("part"), F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"),
+               F.max("left").alias("left"), F.max("right").alias("right"), F.max("paired").alias("paired"),
+               F.count("*").alias("blocks"))
+           .filter(F.col("paired") | (F.col("blocks") == 2)))
+    between = F.when(F.col("blocks") == 2, _growth(F.col("left"), F.col("right")))
+    agg = agg.withColumn("increase", F.coalesce("part", F.lit(0.0)) + F.coalesce(between, F.lit(0.0)))
     secs = (F.col("last_us") - F.col("first_us")) / F.lit(1_000_000.0)
     return agg.select("name", "series_key", labels_from_text(F.col("labels_json")).alias("labels"),
                       F.timestamp_micros("_t").alias("t"),

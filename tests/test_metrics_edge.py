@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime, timedelta, timezone
 
+import pytest
+
 from signalyard.operators import autoscale as A
 from signalyard.operators import carbon as C
 from signalyard.operators import series as S
@@ -28,6 +31,27 @@ def test_counter_rate_counts_through_resets(spark):
         assert row.increase == 35 and abs(row.rate - 35 / 240) < 1e-12
 
 
+@pytest.mark.parametrize("step, window", [(30, 300), (7, 60), (60, 60), (300, 60), (45, 100)])
+def test_counter_rate_equals_a_plain_count_of_each_window(spark, step, window):
+    rng = random.Random(step)
+    points = [(rng.randrange(1500), rng.choice([rng.randrange(50), 9, float("nan")] + [rng.randrange(50)] * 9)) for _ in range(150)]
+    points = [p for p in {*points, (400, 1), (400, 3)} if not 700 < p[0] < 1000]
+    points.sort(key=lambda p: (p[0], p[1] != p[1], p[1]))
+    start, end = 100, 1400
+    grid = S.Grid(T0 + timedelta(seconds=start), T0 + timedelta(seconds=end), timedelta(seconds=step))
+    want = {}
+    for t in range(start, end + 1, step):
+        held = [p for p in points if t - window < p[0] <= t]
+        if len(held) > 1:
+            grown = sum(b - a if b >= a or b != b else b for (_, a), (_, b) in zip(held, held[1:]))
+            want[t] = (grown, grown / (held[-1][0] - held[0][0]) if held[-1][0] > held[0][0] else None)
+    got = {int((r.t - T0.replace(tzinfo=None)).total_seconds()): (r.increase, r.rate)
+           for r in S.counter_rate(samples(spark, points), grid, timedelta(seconds=window)).collect()}
+    assert got.keys() == want.keys()
+    for t, pair in want.items():
+        assert got[t] == pytest.approx(pair, nan_ok=True), t
+
+
 def test_lookback_is_open_at_five_minutes(spark):
     for step in (timedelta(seconds=299), timedelta(seconds=1)):
         grid = S.Grid(T0, T0 + timedelta(seconds=300), step)
