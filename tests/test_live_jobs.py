@@ -222,3 +222,39 @@ def test_interval_split_over_micro_batches_has_one_directory(spark, tmp_path):
     rows = {(r.batch_start and r.batch_start.second, r.hashtag, r["count"], r["rank"]) for r in batch_files_result(spark, out, "tags").collect()}
     assert rows == {(0, "#a", 3, 1), (0, "#b", 1, 2), (5, "#b", 3, 1), (None, "#c", 1, 1)}
     assert totals() == {"#a": 3, "#b": 4, "#c": 1}
+
+
+def test_positions_are_appended_and_merged_once_enough_have_gathered(spark, tmp_path):
+    """The reports are made up."""
+    from signalyard.streaming.fleet import append_changes, merge_changes, positions
+    vehicles, tiles = str(tmp_path / "vehicles"), str(tmp_path / "tiles")
+
+    def add(batch_id, *rows):
+        reports = spark.createDataFrame([(v, s, 10.0, 50.0, h, "r", "x", 0, at) for v, s, h, at in rows],
+                                        "id string, s long, longitude double, latitude double, heading int, route_id string,"
+                                        " run_id string, seconds_since_report int, at long")
+        append_changes(reports.selectExpr("*", "timestamp_seconds(s) as time", "timestamp_seconds(at) as received_at"), batch_id, vehicles)
+
+    def stored():
+        return {(r.id, r.time.day, r.heading) for r in positions(spark, vehicles).collect()}
+
+    day = 86_400
+    add(0, ("a", 0, 1, 10), ("b", day, 2, 10), ("a", 0, 3, 11))
+    assert stored() == {("a", 1, 3), ("b", 2, 2)}
+    assert not merge_changes(spark, vehicles, tiles, least_rows=3)
+    assert not (tmp_path / "vehicles").exists()
+    add(1, ("a", 0, 4, 9), ("b", day, 5, 12))
+    add(1, ("a", 0, 4, 9), ("b", day, 5, 12))  # repeated after a failure
+    assert stored() == {("a", 1, 3), ("b", 2, 5)}
+    assert merge_changes(spark, vehicles, tiles, least_rows=3)
+    assert not merge_changes(spark, vehicles, tiles)
+    assert stored() == {("a", 1, 3), ("b", 2, 5)}
+    untouched = {x.name for x in (tmp_path / "vehicles" / "day=1970-01-01").iterdir()}
+    add(2, ("b", day, 6, 13))
+    assert stored() == {("a", 1, 3), ("b", 2, 6)}
+    assert merge_changes(spark, vehicles, tiles)
+    assert untouched == {x.name for x in (tmp_path / "vehicles" / "day=1970-01-01").iterdir()}
+    assert spark.read.parquet(tiles).count() == 2
+    add(0, ("c", 0, 7, 14))  # a new stream over the same tables counts its micro-batches from 0 again
+    assert merge_changes(spark, vehicles, tiles)
+    assert stored() == {("a", 1, 3), ("b", 2, 6), ("c", 1, 7)}
