@@ -56,3 +56,17 @@ def test_service_links_example(spark):
                                         "service string, ts timestamp, error boolean")
     got = [(r.parent, r.child, r.calls, r.errors) for r in service_links(spans).collect()]
     assert got == [("web", "db", 2, 1)]
+
+
+def test_clusters_of_a_deep_zoom_level(spark):
+    """Made-up positions: a moves to where b is, c is a street away, d has no place."""
+    t = datetime(2026, 4, 6, 10)
+    rows = [("a", t, 13.0, 52.0), ("a", t.replace(minute=2), 13.4, 52.5), ("b", t.replace(minute=1), 13.4, 52.5),
+            ("c", t, 13.41, 52.5), ("d", t, None, 52.5), ("b", t.replace(minute=7), 13.4, 52.5)]
+    positions = spark.createDataFrame(rows, "id string, time timestamp, longitude double, latitude double")
+    clusters, members = V.cluster_vehicles(positions, zoom=20)
+    (found,) = clusters.collect()
+    assert (found.amount, round(found.longitude, 9), round(found.latitude, 9)) == (2, 13.4, 52.5)
+    _, x, y = (int(part) for part in found.tile_id.split("/"))
+    assert found.id == x * 2 ** 20 + y > 2 ** 31
+    assert sorted((m.id, m.pos_id, m.vehicle_id) for m in members.collect()) == [(found.id, 1, "a"), (found.id, 2, "b")]
