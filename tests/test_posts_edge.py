@@ -95,3 +95,20 @@ def test_count_batches_round_trip(spark, tmp_path):
     os.remove(f"{root}/tags-9/_SUCCESS")
     totals = sorted(tuple(r) for r in sum_batches(read_count_batches(spark, root, "tags")).collect())
     assert totals == [("#a", 5), ("#b", 1)]
+
+
+def test_many_batch_folders_are_listed_by_few_tasks(spark, tmp_path):
+    few = 4 * spark.sparkContext.defaultParallelism
+    for i in range(few + 40):
+        (tmp_path / f"tags-{i}").mkdir()
+        (tmp_path / f"tags-{i}" / "part-0.txt").write_text("#a 1\n")
+        (tmp_path / f"tags-{i}" / "_SUCCESS").touch()
+    spark.sparkContext.setJobGroup("listing", "listing")
+    try:
+        batches = read_count_batches(spark, str(tmp_path), "tags")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(tracker.getStageInfo(s).numTasks for s in stages) <= few
+    assert [tuple(r) for r in sum_batches(batches).collect()] == [("#a", few + 40)]
