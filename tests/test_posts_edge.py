@@ -97,6 +97,13 @@ def test_count_batches_round_trip(spark, tmp_path):
     assert totals == [("#a", 5), ("#b", 1)]
 
 
+def test_many_intervals_are_written_by_several_tasks(spark, tmp_path):
+    counts = spark.range(40).selectExpr("id * 5 as interval", "'#a' as hashtag", "id as count", "1 as rank")
+    write_count_batch(counts, str(tmp_path), "tags", 0)
+    files = [x.name for x in tmp_path.glob("tags-0/interval=*/part-*")]
+    assert len(files) == 40 and len({x.split("-")[1] for x in files}) > 1
+
+
 def test_many_batch_folders_are_listed_by_few_tasks(spark, tmp_path):
     few = 4 * spark.sparkContext.defaultParallelism
     for i in range(few + 40):
