@@ -108,3 +108,15 @@ def test_read_logs_numbers_lines_in_file_order(spark, tmp_path):
     assert sorted(by_file["a.log"]) == [(i, f"line {i}") for i in range(1, 2001)]
     assert sorted(by_file["b.log"]) == [(1, "first"), (2, "second")]
     assert {r.log_host for r in got} == {"svc"}
+
+
+def test_storing_records_moves_them_no_more_than_needed(spark, tmp_path):
+    """Lines are not shuffled to learn their file's service, nor are new rows kept after they are stored."""
+    from signalyard.sinks.partitioned import append_new
+    plan = L.join_multiline(lines(spark, ["a", "b"], None))._jdf.queryExecution().executedPlan().toString()
+    assert "_file_host" in plan and "BroadcastHashJoin [file" in plan
+    events = spark.createDataFrame([("web", 1), ("web", 2), ("db", 3)], "host string, n int")
+    for known, new in ((2, [1, 2]), (3, [3])):
+        added = append_new(events.filter(f"n <= {known}"), str(tmp_path / "index"), ["host"], ["n"], distinct=True)
+        assert not added.storageLevel.useDisk and sorted(r.n for r in added.collect()) == new
+    assert spark.read.parquet(str(tmp_path / "index")).count() == 3
