@@ -6,6 +6,12 @@ first: a priority queue holds the branches not taken, the most promising of
 which is opened next.  How many leaves a query visits is calibrated against
 the exact neighbours of some queries, and widened until the wanted share of
 these is found.
+
+The number of leaves is bounded, so a query is sent to no more places as the
+table grows; it is cheaper to compare it with thousands of vectors at once
+than to send it to many small leaves.  How many vectors a query has to be
+compared with depends on the data: where these form no clusters, it is a fixed
+share of the table.
 """
 
 from __future__ import annotations
@@ -27,9 +33,12 @@ from signalyard.sources.tables import read_table
 SAMPLE = 20_000
 CALIBRATION = 200
 BRANCHES = 8
+# A part of the sample is split while it has more vectors than this, and more than one in PARTS of all.
 LEAF = 48
-# Vectors of one leaf that a task holds at a time.
-BLOCK = 4_096
+PARTS = 20
+# Vectors of one leaf that a task holds at a time, and scores.
+BLOCK = 32_768
+SCORES = 1 << 21
 
 
 @dataclass
@@ -76,6 +85,7 @@ def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def grow(vectors: np.ndarray, branches: int = BRANCHES, leaf: int = LEAF, seed: int = 5) -> Tree:
     """A tree over ``vectors``: k-means splits until a part is small or of equal vectors."""
     tree, random = Tree(), np.random.Generator(np.random.PCG64(seed))
+    leaf = max(leaf, len(vectors) // PARTS)
 
     def split(rows: np.ndarray) -> int:
         own = np.unique(vectors[rows], axis=0)
@@ -106,33 +116,67 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Inner products, added up in the order of the components: equal vectors get equal scores."""
-    total = np.zeros((len(queries), len(vectors)))
+def _products(queries: np.ndarray, vectors: np.ndarray,
+              pairs: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+    """Inner products of all or the given pairs, added up in the order of the components: equal vectors get equal scores."""
+    q, v = pairs or np.ogrid[:len(queries), :len(vectors)]
+    total = np.zeros(np.broadcast_shapes(q.shape, v.shape))
     for i in range(queries.shape[1]):
-        total += queries[:, i, None] * vectors[None, :, i]
+        total += queries[q, i] * vectors[v, i]
     return total
 
 
+def _reach(ids: np.ndarray, k: int) -> int:
+    """How many of the best scores hold ``k`` that are not a query's own; an id may repeat."""
+    return k + int(np.unique(ids, return_counts=True)[1].max())
+
+
+def _without_late_copies(ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors without those that so many equal ones precede that they are never among the ``k`` nearest.
+
+    ``ids`` must ascend.
+    """
+    rows, reach = np.ascontiguousarray(vectors), _reach(ids, k)
+    order = np.argsort(rows.view(np.dtype((np.void, rows.itemsize * rows.shape[1]))).ravel(), kind="stable")
+    late, early = order[reach:], order[:-reach]
+    keep = np.ones(len(ids), bool)
+    keep[late[(rows[late] == rows[early]).all(1)]] = False
+    return ids[keep], rows[keep]
+
+
+def _candidates(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a query and a vector that hold the ``k`` best scores of each query, and few others."""
+    score = queries @ vectors.T
+    # If k groups of vectors have a score of at least x, so have k vectors.
+    groups = 32 * k
+    whole = len(vectors) // groups * groups
+    best = score[:, :whole].reshape(len(queries), -1, groups).max(1) if whole > groups else score
+    cut = min(k, best.shape[1])
+    least = np.partition(best, best.shape[1] - cut, axis=1)[:, -cut]
+    # A matrix product adds up in any order, so its last digits differ.
+    length = np.sqrt((queries ** 2).sum(1) * (vectors ** 2).sum(1).max())
+    least -= 4 * queries.shape[1] * np.finfo(float).eps * length
+    return np.nonzero(score >= least[:, None])
+
+
 def _best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int,
           leaf: int) -> pa.RecordBatch:
-    """The ``k`` nearest of ``vectors`` for each query, other than itself; ``ids`` must ascend."""
-    rows: list[np.ndarray] = []
-    for a in range(0, len(queries), 256):
-        score = _products(queries[a:a + 256], vectors)
-        score[query_ids[a:a + 256, None] == ids[None, :]] = -np.inf
-        cut = min(k, len(ids))
-        least = -np.partition(-score, cut - 1, axis=1)[:, cut - 1:cut]
-        q, v = np.nonzero((score >= least) & (score > -np.inf))
-        order = np.lexsort((ids[v], -score[q, v], q))
-        q, v = q[order], v[order]
-        place = np.arange(len(q)) - np.searchsorted(q, q)
-        q, v = q[place < k], v[place < k]
-        rows.append(np.stack([query_ids[a + q].astype(object), ids[v].astype(object), score[q, v].astype(object)]))
-    q, v, s = np.concatenate(rows, axis=1) if rows else ([], [], [])
+    """The ``k`` nearest of ``vectors`` for each query, other than itself."""
+    found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    step, reach = max(1, SCORES // len(ids)), _reach(ids, k)
+    for a in range(0, len(queries), step):
+        q, v = _candidates(queries[a:a + step], vectors, reach)
+        other = query_ids[a + q] != ids[v]
+        q, v = a + q[other], v[other]
+        score = _products(queries, vectors, (q, v))
+        order = np.lexsort((ids[v], -score, q))
+        q, v, score = q[order], v[order], score[order]
+        kept = np.arange(len(q)) - np.searchsorted(q, q) < k
+        found.append((query_ids[q[kept]], ids[v[kept]], score[kept]))
+    columns = [np.concatenate(x) for x in zip(*found)]
     return pa.RecordBatch.from_arrays(
-        [pa.array(list(q), pa.int64()), pa.array(list(v), pa.int64()), pa.array(list(s), pa.float64()),
-         pa.array([leaf] * len(q), pa.int32())], ["query_id", "vec_id", "score", "leaf"])
+        [*map(pa.array, columns), pa.array(np.full(len(columns[0]), leaf, np.int32))],
+        ["query_id", "vec_id", "score", "leaf"])
 
 
 _FOUND = "query_id long, vec_id long, score double, leaf int"
@@ -170,7 +214,7 @@ def _search(placed: DataFrame, queries: DataFrame, tree: Tree, visits: int, k: i
 
     # In each part of a leaf its vectors come first; the queries then pass by as a stream.
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, ids, vectors = None, [], []
+        key, ids, vectors, own = None, [], [], None
         for batch in batches:
             leaf, part = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             query = batch.column(2).is_valid().to_numpy(zero_copy_only=False)
@@ -180,14 +224,13 @@ def _search(placed: DataFrame, queries: DataFrame, tree: Tree, visits: int, k: i
                 if a == b:
                     continue
                 if key != (leaf[a], part[a]):
-                    key, ids, vectors = (leaf[a], part[a]), [], []
+                    key, ids, vectors, own = (leaf[a], part[a]), [], [], None
                 if not query[a]:
                     ids.append(batch.column(3).slice(a, b - a).to_numpy())
                     vectors.append(matrix[a:b])
                 elif ids:
-                    own = np.concatenate(ids)
-                    ids, vectors = [own], [np.concatenate(vectors)]
-                    yield _best(batch.column(2).slice(a, b - a).to_numpy(), matrix[a:b], own, vectors[0], k, int(leaf[a]))
+                    own = own or _without_late_copies(np.concatenate(ids), np.concatenate(vectors), k)
+                    yield _best(batch.column(2).slice(a, b - a).to_numpy(), matrix[a:b], *own, k, int(leaf[a]))
 
     found = (vectors.union(visiting).repartition("leaf", "part")
              .sortWithinPartitions("leaf", "part", F.col("query_id").asc_nulls_first(), "vec_id")

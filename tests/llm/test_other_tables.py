@@ -86,6 +86,25 @@ def test_nearest_vectors(spark):
     assert nearest_neighbours.nearest(table.limit(0), table).count() == 0
 
 
+def test_larger_tables_do_not_send_a_query_to_more_leaves():
+    vectors = np.random.default_rng(6).normal(size=(16_000, 24))
+    few, many = (nearest_neighbours.grow(vectors[:n]).leaves for n in (2_000, 16_000))
+    assert 20 <= many <= 1.5 * few
+
+
+def test_nearest_of_many_copies_and_repeated_ids():
+    rng = np.random.default_rng(7)
+    vectors = rng.normal(size=(3_000, 8))
+    vectors[rng.permutation(3_000)[:900]] = vectors[5]
+    ids = np.sort(rng.choice(2_500, 3_000))
+    found = nearest_neighbours._best(ids[:50], vectors[:50], *nearest_neighbours._without_late_copies(ids, vectors, 4), 4, 0)
+    want = []
+    for query, score in zip(ids[:50], nearest_neighbours._products(vectors[:50], vectors)):
+        other = np.flatnonzero(ids != query)
+        want += [(query, ids[v], score[v]) for v in other[np.lexsort((ids[other], -score[other]))][:4]]
+    assert list(zip(*(c.to_pylist() for c in found.columns[:3]))) == want
+
+
 def test_pieces_restore_texts_and_do_not_depend_on_chunks(spark):
     model = sentence_pieces.read_model()
     rng = random.Random(8)
