@@ -38,19 +38,26 @@ def _hashes(data: np.ndarray, offsets: np.ndarray, block: int) -> tuple[np.ndarr
     return windows(own, block).view(np.int64), first
 
 
-def _blocks(docs: DataFrame, size: int, block: int, step: int) -> DataFrame:
-    """``(doc_id, at, hash)`` of the blocks that start at every ``step``-th word of each document."""
+def _blocks(docs: DataFrame, size: int, block: int, step: int, once: bool = False) -> DataFrame:
+    """``(doc_id, at, hash)`` of the blocks that start at every ``step``-th word of each document.
+
+    With ``once``, texts that are read together give each block once, for the smallest ``doc_id`` that has it.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            ids = batch.column(0).to_numpy()
             for start, data, offsets in text_blocks(batch.column(1)):
                 hashes, first = _hashes(data, offsets, block)
                 count = np.diff(first)
                 row = np.repeat(np.arange(len(count)), count)[:len(hashes)]
                 at = np.arange(len(hashes)) - first[row]
                 keep = np.flatnonzero((at + block <= count[row]) & (count[row] >= size) & (at % step == 0))
+                if once:
+                    keep = keep[np.lexsort((ids[row[keep] + start], hashes[keep]))]
+                    keep = keep[np.diff(hashes[keep], prepend=~hashes[keep[:1]]) != 0]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row[keep] + start)), pa.array(at[keep].astype(np.int32)),
-                     pa.array(hashes[keep])], ["doc_id", "at", "hash"])
+                    [pa.array(ids[row[keep] + start]), pa.array(at[keep].astype(np.int32)), pa.array(hashes[keep])],
+                    ["doc_id", "at", "hash"])
 
     return (docs.select("doc_id", "text").where("doc_id is not null")
             .mapInArrow(cut, "doc_id long, at int, hash long"))
@@ -61,8 +68,10 @@ def _hits(docs: DataFrame, size: int, block: int) -> DataFrame:
     def first(blocks: DataFrame) -> DataFrame:
         return blocks.groupBy("hash").agg(F.min("doc_id").alias("source"), F.min_by("at", "doc_id").alias("place"))
 
-    index, probes = _blocks(docs, size, block, block), _blocks(docs, size, block, 1).select("doc_id", "hash")
-    top = index.agg(F.expr(f"approx_top_k(hash, {FREQUENT}, {8 * FREQUENT})").alias("top")).select(F.explode("top").alias("top"))
+    every, probes = _blocks(docs, size, block, block), _blocks(docs, size, block, 1).select("doc_id", "hash")
+    # Copies that are read together give the index one row, not one each.
+    index = _blocks(docs, size, block, block, once=True)
+    top = every.agg(F.expr(f"approx_top_k(hash, {FREQUENT}, {8 * FREQUENT})").alias("top")).select(F.explode("top").alias("top"))
     top = F.broadcast(top.where(F.col("top.count") > TOGETHER).select(F.col("top.item").alias("hash")))
     # Frequent blocks are looked up where the texts are; the others meet their index by hash alone, shuffled once.
     frequent = F.broadcast(save(first(index.join(top, "hash", "left_semi")), "frequent-blocks"))

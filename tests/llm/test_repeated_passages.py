@@ -63,3 +63,12 @@ def test_empty_tables_and_missing_ids(spark):
     text = " ".join(str(i) for i in range(30))
     found = repeated_passages.remove_passages(table(spark, [(None, text), (1, text), (None, text), (2, text)])).collect()
     assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in found) == [(0, 30, 0), (0, 30, 0), (1, 30, 0), (2, 30, 30)]
+
+
+def test_copies_read_together_are_indexed_once(spark):
+    copy, other = (" ".join(f"{word}{i}" for i in range(28)) for word in "ab")
+    rows = [(i, copy) for i in range(300, 0, -1)] + [(0, other), (301, other), (302, "x " * 70)]
+    docs = table(spark, rows).coalesce(1)
+    found = repeated_passages._blocks(docs, 13, 7, 7, once=True).collect()
+    assert sorted((r.doc_id, r.at) for r in found if r.doc_id < 302) == [(i, at) for i in (0, 1) for at in (0, 7, 14, 21)]
+    assert sum(r.doc_id == 302 for r in found) == 1
